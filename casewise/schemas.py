@@ -101,6 +101,16 @@ DRUG_CATALOG = T.StructType([
     T.StructField("label", T.StringType(), False),
 ])
 
+QUARANTINE = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("batch_name", T.StringType()),
+    T.StructField("record_pos", T.LongType()),
+    T.StructField("safety_report_id", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("etl_run_id", T.LongType()),
+])
+
 TABLE_SCHEMAS = {
     "case_reports": CASE_REPORTS,
     "case_patients": CASE_PATIENTS,

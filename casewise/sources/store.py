@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewise import schemas
 
@@ -59,3 +60,103 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "load_runs")
+
+
+class CaseStore:
+    """A writable store of the five tables over an optional read-only base.
+
+    The store's own rows live under ``root/<table>/etl_run_id=<id>/`` as Parquet.
+    A load writes its rows first and its ``complete`` run rows last, and readers
+    only see own rows whose run is complete, so a load that stops midway stays
+    invisible; its partitions are overwritten when the run id is taken again,
+    because every load starts past the highest id found in runs or data.
+    ``base`` is a folder of tables in the flat layout (``<name>.parquet``) that
+    the store reads as already stored and never changes.
+    """
+
+    TABLES = ("case_reports", "case_patients", "case_drugs", "case_reactions", "load_runs")
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.base = base
+        for name in self.TABLES + ("quarantine",):
+            path = self._own_path(name)
+            if not self._exists(path):
+                self._empty(name).write.mode("overwrite").partitionBy("etl_run_id").parquet(path)
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hpath)
+
+    def _own_path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _schema(self, name: str):
+        return schemas.QUARANTINE if name == "quarantine" else schemas.TABLE_SCHEMAS[name]
+
+    def _empty(self, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], self._schema(name))
+
+    def _own(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self._schema(name)).parquet(self._own_path(name))
+
+    def complete_run_ids(self) -> DataFrame:
+        return self._own("load_runs").where(F.col("status") == "complete").select("etl_run_id")
+
+    def runs(self) -> DataFrame:
+        own = self._own("load_runs")
+        return read_table(self.spark, self.base, "load_runs").unionByName(own) if self.base else own
+
+    def table(self, name: str) -> DataFrame:
+        """Stored rows of ``name``: the base rows plus own rows of completed runs."""
+        if name == "load_runs":
+            return self.runs()
+        own = self._own(name).join(self.complete_run_ids(), "etl_run_id", "left_semi")
+        own = own.select(*self._schema(name).fieldNames())
+        return read_table(self.spark, self.base, name).unionByName(own) if self.base else own
+
+    def tables(self) -> CaseTables:
+        return CaseTables(
+            reports=self.table("case_reports"),
+            patients=self.table("case_patients"),
+            drugs=self.table("case_drugs"),
+            reactions=self.table("case_reactions"),
+        )
+
+    def quarantined(self) -> DataFrame:
+        return self._own("quarantine").join(self.complete_run_ids(), "etl_run_id", "left_semi")
+
+    def max_run_id(self) -> int:
+        """Highest run id in the run log or in any own data partition (-1 if none)."""
+        ids = [self.runs().select("etl_run_id")] + [
+            self._own(n).select("etl_run_id") for n in ("case_reports", "case_patients", "case_drugs",
+                                                           "case_reactions", "quarantine")
+        ]
+        union = ids[0]
+        for df in ids[1:]:
+            union = union.unionByName(df)
+        value = union.agg(F.max("etl_run_id")).first()[0]
+        return -1 if value is None else int(value)
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Write ``df`` under its etl_run_id partitions, replacing partitions of
+        the same run ids left by a stopped load."""
+        (
+            df.select(*self._schema(name).fieldNames())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("etl_run_id")
+            .parquet(self._own_path(name))
+        )
+
+    def append_runs(self, runs: DataFrame) -> None:
+        runs.select(*schemas.LOAD_RUNS.fieldNames()).write.mode("append").partitionBy("etl_run_id").parquet(
+            self._own_path("load_runs")
+        )
+
+    def reset(self) -> "CaseStore":
+        """A store at a new location with all five tables empty and no base."""
+        return CaseStore(self.spark, f"{self.root}-reset", base=None)
