@@ -52,10 +52,16 @@ def as_list(x: Column) -> Column:
 
 def scalar_type(x: Column) -> Column:
     """Variant type name: ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``,
-    ``BOOLEAN``, ``VOID``, or ``OBJECT`` / ``ARRAY`` for containers. Meant for
-    values that are usually scalars: a container's contents are walked."""
+    ``BOOLEAN``, ``VOID``, ``OBJECT`` / ``ARRAY`` for containers, or ``MISSING``
+    when there is no value. Meant for values that are usually scalars: a
+    container's contents are walked."""
     t = F.schema_of_variant(x)
-    return F.when(t.startswith("OBJECT"), F.lit("OBJECT")).when(t.startswith("ARRAY"), F.lit("ARRAY")).otherwise(t)
+    return (
+        F.when(x.isNull(), F.lit("MISSING"))
+        .when(t.startswith("OBJECT"), F.lit("OBJECT"))
+        .when(t.startswith("ARRAY"), F.lit("ARRAY"))
+        .otherwise(t)
+    )
 
 
 def text_kind(s: Column) -> Column:

@@ -29,6 +29,22 @@ def with_variant(df: DataFrame, text_col: str = "payload") -> DataFrame:
     return df.withColumn("v", F.try_parse_json(F.col(text_col)))
 
 
+def spread(landed: DataFrame) -> DataFrame:
+    """Hash-partition the records on their key when the scan has fewer splits
+    than the cluster has cores.
+
+    Parsing is CPU-bound; a few large files (or single row groups) would leave
+    most cores idle. Partitioning on (batch_id, record_pos) before parsing lets
+    the later copy removal reuse this partitioning, so the input is shuffled
+    once either way. Inputs already split widely are left as they are and are
+    shuffled after parsing, when the rows are smaller.
+    """
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        return landed.repartition(cores, *RECORD_KEYS)
+    return landed
+
+
 def parse_landed(landed: DataFrame, keep_payload: bool = True) -> DataFrame:
     """Parsed load fields of every distinct landed record.
 
@@ -38,7 +54,7 @@ def parse_landed(landed: DataFrame, keep_payload: bool = True) -> DataFrame:
     keyed on (batch_id, record_pos), which also leaves the records hash
     partitioned on that key for the joins that follow.
     """
-    parsed = parse_records(with_variant(landed), keep=BATCH_COLUMNS + ["payload"], text_col="payload")
+    parsed = parse_records(with_variant(spread(landed)), keep=BATCH_COLUMNS + ["payload"], text_col="payload")
     suspect = ~F.col("shape_ok") | F.col("no_id") | F.col("bad_id") | F.col("overflow")
     parsed = parsed.withColumn(
         "payload", F.when(suspect, F.col("payload")) if keep_payload else F.lit(None).cast("string")
@@ -51,7 +67,7 @@ def scan_landed_records(landed: DataFrame) -> DataFrame:
     v = F.col("v")
     obj = V.is_object(v)
     return (
-        with_variant(landed.select("batch_id", "batch_name", "record_pos", "payload"))
+        with_variant(spread(landed.select("batch_id", "batch_name", "record_pos", "payload")))
         .select(
             "batch_id",
             "batch_name",
