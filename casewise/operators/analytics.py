@@ -49,12 +49,13 @@ def _with_pct(df: DataFrame) -> DataFrame:
 
 
 def report_kpis(tables: CaseTables, catalog: DataFrame | None = None, roles: list[str] | None = None,
-                slug_col: str = "slug") -> DataFrame:
+                aliases: DataFrame | None = None) -> DataFrame:
     """Distinct reports, serious reports, deaths and percent serious.
 
     One row per catalog slug counting the stored reports with a matching drug
     row (any role unless ``roles`` is given), plus a row with slug NULL over
     reports with any drug row. A slug with no match gives 0, 0, 0, NULL.
+    ``aliases`` (slug, ordinal, _alias) matches each slug by several texts.
     """
     drugs = tables.drugs.select("safety_report_id", "generic_name", "medicinal_product", "drug_role")
     if roles is not None:
@@ -71,7 +72,7 @@ def report_kpis(tables: CaseTables, catalog: DataFrame | None = None, roles: lis
 
     # join first, then de-duplicate (id, slug): the join's partitioning on id is reused
     pairs = (
-        match_drug_rows(drugs, catalog, slug_col)
+        (match_drug_rows(drugs, aliases, "_alias") if aliases is not None else match_drug_rows(drugs, catalog))
         .select("safety_report_id", "slug")
         .join(reports, "safety_report_id")
         .dropDuplicates(["safety_report_id", "slug"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casewise.operators import incremental, load, normalize
 from casewise.session import work_folder
 from casewise.sources import landed as L
+from casewise.sources import pages as P
 from casewise.sources.store import CaseStore, read_table
 
 
@@ -113,3 +114,37 @@ def table_counts(store: CaseStore) -> DataFrame:
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def unnest_api_pages(spark: SparkSession, root: str) -> DataFrame:
+    return P.unnest_api_pages(P.read_pages(spark, root))
+
+
+def fetch_stop_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return P.fetch_stop_reasons(P.read_pages(spark, root))
+
+
+def load_topup(store: CaseStore, pages: DataFrame, terms: DataFrame, list_name: str = "topup") -> DataFrame:
+    """Load every fetch of the ``list_name`` terms as one run, in fetch order.
+
+    Records are the fetch's unnested page reports in position order; a fetch
+    yielding nothing still gets a run with zero counters. Each fetch's stopping
+    page and reason are written beside the store's tables.
+    """
+    chosen = terms.where(F.col("list_name") == list_name).select("term_id", "brand")
+    fetch_pages = pages.join(chosen.select("term_id"), "term_id", "left_semi")
+    stops = P.fetch_cutoffs(fetch_pages)
+    stops.write.mode("append").parquet(f"{store.root}/fetch_stops")
+    batches = stops.select("fetch_id", "term_id").join(chosen, "term_id")
+    records = P.unnest_pages(fetch_pages).withColumn("payload", F.to_json("v"))
+    parsed = normalize.parse_records(records, keep=["fetch_id", "position", "payload"], text_col="payload")
+    summary = incremental.load_batches(store, parsed, batches, batch="fetch_id", pos="position", label="brand")
+    return summary.select(
+        "fetch_id", "term_id", "brand", "etl_run_id", "rows_extracted", "rows_loaded", "rows_skipped",
+        "rows_errored", "status",
+    )
+
+
+def topup_load_from_pages(spark: SparkSession, root: str) -> DataFrame:
+    store = CaseStore(spark, work_folder(spark, "case-store"), base=root)
+    return load_topup(store, P.read_pages(spark, root), read_table(spark, root, "search_terms"))
