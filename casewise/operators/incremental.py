@@ -37,6 +37,7 @@ def load_batches(store: CaseStore, parsed: DataFrame, batches: DataFrame, batch:
         "*", (F.lit(first_id) + F.row_number().over(Window.orderBy(batch)) - 1).cast("long").alias("etl_run_id")
     )
     stored_ids = store.table("case_reports").select("safety_report_id")
+    parsed = reliable_checkpoint(parsed)
     classified = load.classify_records(parsed, stored_ids, batch, pos).join(
         runs.select(batch, "etl_run_id"), batch
     )

@@ -140,6 +140,17 @@ def _flag_text(x: Column) -> Column:
     return F.when(x.isNotNull() & ~F.is_variant_null(x), V.code_text(x, missing=None))
 
 
+def _version_number(x: Column) -> Column:
+    """Report version as a whole number: text digits or a JSON integer, else 0."""
+    t = V.scalar_type(x)
+    as_text = F.try_variant_get(x, "$", "string")
+    return F.coalesce(
+        F.when((t == "STRING") & as_text.rlike("^[0-9]+$"), as_text.try_cast("long"))
+        .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(x, "$", "long")),
+        F.lit(0).cast("long"),
+    )
+
+
 def _date_text(x: Column) -> Column:
     return F.when(~V.is_falsy(x), V.code_text(x, missing=None))
 
@@ -155,6 +166,7 @@ _RAW_FIELDS = {
     "_weight": "$.patient.patientweight",
     "_receipt": "$.receiptdate",
     "_receive": "$.receivedate",
+    "_version": "$.safetyreportversion",
 }
 
 
@@ -213,6 +225,9 @@ def parse_records(records: DataFrame, keep: list[str] | None = None, text_col: s
         decode_code(sex, schemas.SEX_LABELS).alias("sex"),
         weight.alias("weight_kg"),
         (age_over | weight_over).alias("overflow"),
+        _version_number(F.col("_version")).alias("version"),
+        V.is_falsy(F.col("_receipt")).alias("receipt_missing"),
+        V.is_falsy(F.col("_receive")).alias("receive_missing"),
     )
     entries_ok = F.forall("drugs", lambda d: d["ok"]) & F.forall("reactions", lambda r: r["ok"])
     return parsed.withColumn(

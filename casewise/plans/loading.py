@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.operators import incremental, load, normalize
-from casewise.session import work_folder
+from casewise.operators import landing_audits as LA
+from casewise.sources import archive
+from casewise.session import reliable_checkpoint, work_folder
 from casewise.sources import landed as L
 from casewise.sources import pages as P
 from casewise.sources.store import CaseStore, read_table
@@ -21,6 +23,17 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return L.parse_landed(L.read_landed(spark, root))
 
 
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    """Dispositions of every landed record.
+
+    The classification reads the parsed records three times (first-seen ids,
+    survivors, final join); they are materialized once in the shared
+    checkpoint folder so the JSON is parsed once and the lineage is cut.
+    """
+    parsed = reliable_checkpoint(_parsed(spark, root))
+    return load.classify_records(parsed, _stored_ids(spark, root))
+
+
 def _stored_ids(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "case_reports").select("safety_report_id")
 
@@ -46,7 +59,7 @@ def explode_reaction_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_records(spark: SparkSession, root: str) -> DataFrame:
-    return load.classify_records(_parsed(spark, root), _stored_ids(spark, root)).select(
+    return _classified(spark, root).select(
         "batch_id", "record_pos", "safety_report_id", "disposition"
     )
 
@@ -63,7 +76,7 @@ def new_reports_only(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
     """Write the failed records to their own table and return it as read back."""
-    bad = load.quarantine(load.classify_records(_parsed(spark, root), _stored_ids(spark, root)))
+    bad = load.quarantine(_classified(spark, root))
     out = work_folder(spark, "quarantine")
     bad.write.mode("overwrite").partitionBy("batch_id").parquet(out)
     return spark.read.parquet(out).select(
@@ -73,7 +86,7 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_batches(spark: SparkSession, root: str) -> DataFrame:
-    return load.audit_batches(load.classify_records(_parsed(spark, root), _stored_ids(spark, root)))
+    return load.audit_batches(_classified(spark, root))
 
 
 def _landed_batches(landed: DataFrame) -> DataFrame:
@@ -148,3 +161,33 @@ def load_topup(store: CaseStore, pages: DataFrame, terms: DataFrame, list_name:
 def topup_load_from_pages(spark: SparkSession, root: str) -> DataFrame:
     store = CaseStore(spark, work_folder(spark, "case-store"), base=root)
     return load_topup(store, P.read_pages(spark, root), read_table(spark, root, "search_terms"))
+
+
+def _landed_v(spark: SparkSession, root: str) -> DataFrame:
+    landed = L.spread(L.read_landed(spark, root)).dropDuplicates(L.RECORD_KEYS)
+    return L.with_variant(landed)
+
+
+def raw_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    return LA.raw_field_profile(_landed_v(spark, root))
+
+
+def date_quality_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    return LA.date_quality_by_batch(_parsed(spark, root))
+
+
+def term_yield(spark: SparkSession, root: str) -> DataFrame:
+    return LA.term_yield(_classified(spark, root))
+
+
+def ignored_newer_versions(spark: SparkSession, root: str) -> DataFrame:
+    return LA.ignored_newer_versions(_classified(spark, root))
+
+
+def search_reports_by_term(spark: SparkSession, root: str) -> DataFrame:
+    return LA.search_reports(_landed_v(spark, root), read_table(spark, root, "search_terms"))
+
+
+def archive_raw_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every landed batch as one JSON array per batch folder."""
+    return archive.archive_batches(L.read_landed(spark, root), work_folder(spark, "raw-archive"))

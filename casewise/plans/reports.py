@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.operators import analytics as A
-from casewise.operators import audits, breakdowns
+from casewise.operators import approx, audits, breakdowns
 from casewise.sources.store import read_case_tables, read_catalog, read_runs
 
 
@@ -115,3 +115,15 @@ def interrupted_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def run_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return audits.run_row_reconciliation(read_runs(spark, root), _t(spark, root))
+
+
+def approx_distinct_reports(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_reports(_t(spark, root), _c(spark, root))
+
+
+def approx_top_reactions(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_reactions(_t(spark, root), _c(spark, root))
+
+
+def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_age_quantiles(_t(spark, root), _c(spark, root))
