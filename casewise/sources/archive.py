@@ -55,9 +55,14 @@ def archive_batches(landed: DataFrame, path: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived batches back as (batch_name, record_pos, payload); a payload that
-    was not valid JSON comes back as its original text."""
-    raw = spark.read.option("wholetext", "true").text(path)
+    """Archived batches back as (batch_name, record_pos, payload).
+
+    Valid payloads come back as JSON text (keys in the variant's order); a
+    payload that was not valid JSON comes back as its original text. A payload
+    that was itself a JSON string reads back as that string's value, since the
+    archive stores malformed payloads in the same form.
+    """
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(
         "batch_name",
         F.posexplode(F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")).alias("record_pos", "v"),
