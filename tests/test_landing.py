@@ -7,7 +7,7 @@ import decimal
 
 import pytest
 
-import landing_reference as ref
+import record_rules as ref
 from casewise.plans import loading
 
 CASES = {
