@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import decontamination, language, mixing, personal_data, simhash
+from casewise.llm import (
+    decontamination, html_layout, language, maxent, mixing, personal_data, simhash, topk_search, url_rules, web_archive)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -64,3 +65,50 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
         "doc_id",
         *[(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(listed(by_form), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and read every record back; payloads are
+    checked against the digest that their record states."""
+    packages = web_archive.write_archives(read(spark, root, "pages"), web_archive.archive_folder(spark))
+    found = web_archive.read_archives(packages)
+    stored = F.col("record_type") == "response"
+    return found.select(
+        "page_id", F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of each page."""
+    return html_layout.extract_text(read(spark, root, "pages"))
+
+
+#: Which language editions of the example sites are taken.
+SITE_RULES = [
+    url_rules.Rule("allow", "org", "/"),
+    url_rules.Rule("block", "example.org", "/es/"),
+    url_rules.Rule("block", "example.org", "/en/1"),
+    url_rules.Rule("allow", "com", "/fr/"),
+    url_rules.Rule("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    return url_rules.judge_urls(read(spark, root, "pages").select("page_id", "url"), SITE_RULES)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector, in components of 1/256."""
+    vectors = read(spark, root, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
+    return topk_search.top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document's text is by a language model of four fifths of them."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 1
+    return maxent.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
