@@ -38,6 +38,7 @@ INDEX = "indexes/index.cdxj"
 PACKAGE_BYTES = 256 << 20
 #: Records are read in ranges of about so many bytes.
 RANGE_BYTES = 4 << 20
+RANGES_PER_TASK = 4
 #: Payloads from this size on are stored once and referred to by their copies.
 REVISIT_BYTES = 1000
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -245,8 +246,9 @@ def read_archives(packages: DataFrame) -> DataFrame:
     """All records of the packages whose ``path`` is listed: page_id, url,
     record_type, refers_to, payload_bytes, payload_digest (SHA-1, in hex) and
     payload, which is NULL for records that refer to another."""
-    ranges = packages.select("path").mapInArrow(_ranges, "path string, start long, size long")
-    return ranges.repartition("path", "start").mapInArrow(
+    ranges = reliable_checkpoint(packages.select("path").mapInArrow(_ranges, "path string, start long, size long"))
+    # the list of ranges is small and would end up in one task, unlike what is to be read
+    return ranges.repartition(max(1, ranges.count() // RANGES_PER_TASK), "path", "start").mapInArrow(
         _read, "page_id long, url string, record_type string, refers_to long, payload_bytes long,"
                " payload_digest string, payload binary")
 
