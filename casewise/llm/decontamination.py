@@ -228,13 +228,20 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     non-ASCII characters. Missing texts have no words. Columns of ``docs`` with
     the names of the results are replaced. Repeated rows each get their result.
     """
+    found, last = _all_but_last_pass(docs, benchmark, text, item_id, item_text, window)
+    return found.mapInArrow(last, found.schema)
+
+
+def _all_but_last_pass(docs: DataFrame, benchmark: DataFrame, text: str, item_id: str, item_text: str, window: int):
+    """What :func:`benchmark_hits` has before the last portion of items, and the pass over it that is left."""
     found = docs.drop(*_HITS.names).select(
         "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _HITS])
-    for n, block in enumerate(_blocks(benchmark, item_id, item_text, window)):
-        if n:
-            found = reliable_checkpoint(found)
-        found = found.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(block), text), found.schema)
-    return found
+    last = None
+    for block in _blocks(benchmark, item_id, item_text, window):
+        if last:
+            found = reliable_checkpoint(found.mapInArrow(last, found.schema))
+        last = _search(docs.sparkSession.sparkContext.broadcast(block), text)
+    return found, last
 
 
 def _search(shared, text: str):
@@ -274,22 +281,14 @@ def hit_words() -> Column:
     return F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        doc, texts, spans = batch.columns
-        spans = spans.to_pylist()
-        rows = [i for i, s in enumerate(spans) if s]
-        if rows:
-            values = texts.to_pylist()
-            for i in rows:
-                words = W.find_words(pa.array([values[i]]), W.ALPHANUMERIC)
-                raw, kept, done = values[i].encode(), [], 0
-                for a, b in spans[i]:
-                    kept.append(raw[done : words.starts[a]])
-                    done = int(words.ends[b - 1])
-                values[i] = b"".join([*kept, raw[done:]]).decode()
-            texts = pa.array(values, texts.type)
-        yield pa.RecordBatch.from_arrays([doc, texts], names=["doc", "text"])
+def _cut(text: str, spans: list[list[int]]) -> str:
+    """The text without these spans of words."""
+    words = W.find_words(pa.array([text]), W.ALPHANUMERIC)
+    raw, kept, done = text.encode(), [], 0
+    for a, b in spans:
+        kept.append(raw[done : words.starts[a]])
+        done = int(words.ends[b - 1])
+    return b"".join([*kept, raw[done:]]).decode()
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -298,7 +297,21 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "te
     """``docs`` without benchmark text: spans of more than ``max_span`` hit words
     are cut out, and documents with more than the share ``max_coverage`` of their
     words hit are left out. Other documents stay as they are."""
-    found = benchmark_hits(packed(docs, text), benchmark, "text", item_id, item_text, window)
-    kept = found.where(hit_words() <= F.col("n_words") * max_coverage).select(
-        "doc", "text", F.filter("hit_spans", lambda s: s[1] - s[0] > max_span).alias("spans"))
-    return kept.mapInArrow(_cut, kept.drop("spans").schema).select(*columns_of(docs, text))
+    rows = packed(docs, text)
+    found, last = _all_but_last_pass(rows, benchmark, "text", item_id, item_text, window)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in last(batches):
+            n_words, spans = part.column("n_words").to_pylist(), part.column("hit_spans").to_pylist()
+            keep = [sum(b - a for a, b in s) <= n * max_coverage for n, s in zip(n_words, spans, strict=True)]
+            texts = part.column("text")
+            if any(spans):
+                values = texts.to_pylist()
+                for i, found_here in enumerate(spans):
+                    long = [s for s in found_here if s[1] - s[0] > max_span]
+                    if keep[i] and long:
+                        values[i] = _cut(values[i], long)
+                texts = pa.array(values, texts.type)
+            yield pa.RecordBatch.from_arrays([part.column("doc"), texts], names=["doc", "text"]).filter(pa.array(keep))
+
+    return found.mapInArrow(run, rows.schema).select(*columns_of(docs, text))

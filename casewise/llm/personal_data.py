@@ -149,15 +149,9 @@ def learn_patterns(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) ->
     return {r[0]: r[1] for r in rows}
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> DataFrame:
-    """``docs`` with ``personal_data``: kind, start, end (in code points, end
-    exclusive) and ``by_form`` of each find, by start, then in the order of :data:`KINDS`.
-
-    Finds by form of different kinds may overlap; finds by context overlap no
-    find by form. A missing text has none. A column of that name is replaced.
-    """
+def _finder(docs: DataFrame, text: str, rounds: int):
+    """What finds the personal data of batches of ``docs``, as a last column ``personal_data``."""
     patterns = docs.sparkSession.sparkContext.broadcast(learn_patterns(docs, text, rounds))
-    kept = docs.drop("personal_data")
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_form", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,9 +170,20 @@ def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = ROUNDS
             rows = pa.array([[dict(zip(("kind", "start", "end", "by_form"), x, strict=True)) for x in r] for r in out], pa.list_(kind))
             yield pa.RecordBatch.from_arrays([*part.columns, rows], names=[*part.schema.names, "personal_data"])
 
+    return run
+
+
+def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> DataFrame:
+    """``docs`` with ``personal_data``: kind, start, end (in code points, end
+    exclusive) and ``by_form`` of each find, by start, then in the order of :data:`KINDS`.
+
+    Finds by form of different kinds may overlap; finds by context overlap no
+    find by form. A missing text has none. A column of that name is replaced.
+    """
+    kept = docs.drop("personal_data")
     schema = kept.select("*", F.lit(None).cast(
         "array<struct<kind:string,start:bigint,end:bigint,by_form:boolean>>").alias("personal_data")).schema
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(_finder(kept, text, rounds), schema)
 
 
 def _redacted(text: str, finds: list[dict]) -> str:
@@ -192,9 +197,11 @@ def _redacted(text: str, finds: list[dict]) -> str:
 
 def redact(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> DataFrame:
     """``docs`` with each piece of personal data replaced by its kind, as in ``[EMAIL]``."""
+    rows = packed(docs, text)
+    find = _finder(rows, "text", rounds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in W.slices(batches, "text"):
+        for part in find(batches):
             doc, texts, finds = part.columns
             finds = finds.to_pylist()
             if any(finds):
@@ -202,5 +209,4 @@ def redact(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> DataFra
                 texts = pa.array(values, texts.type)
             yield pa.RecordBatch.from_arrays([doc, texts], names=["doc", "text"])
 
-    found = find_personal_data(packed(docs, text), "text", rounds)
-    return found.mapInArrow(run, found.drop("personal_data").schema).select(*columns_of(docs, text))
+    return rows.mapInArrow(run, rows.schema).select(*columns_of(docs, text))
