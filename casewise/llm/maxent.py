@@ -222,7 +222,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str
     order = np.argsort(words)
     words, word_counts, endings = words[order], table["n"].to_numpy()[order], table["ending"].to_numpy()[order]
     top = [i for i in np.lexsort((words, -word_counts)) if words[i] != END][: OWN_CLASSES - 1]
-    own = np.concatenate([[END], words[top]]).astype(np.uint64)
+    own = np.concatenate([np.array([END]), words[top]])
     # sums of counts plus a half within each ending's class, one unseen word included
     sums = np.full(ENDING_CLASSES, 0.5)
     for ending, total in counts.groupBy("ending").agg(F.sum(F.col("n") + 0.5)).collect():
@@ -232,7 +232,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str
     sums = np.maximum(sums, 0.5)
     own_counts = dict(zip(words.tolist(), word_counts.tolist(), strict=True))
     sizes = np.concatenate([[own_counts.get(int(w), 0) + 0.5 for w in own], np.full(OWN_CLASSES - len(own), 1e-9), sums])
-    own = np.concatenate([own, np.arange(3, 3 + OWN_CLASSES - len(own))]).astype(np.uint64)  # classes without a word
+    own = np.concatenate([own, np.arange(3, 3 + OWN_CLASSES - len(own), dtype=np.uint64)])  # classes without a word
     model = train(texts, ClassModel(own, np.log(sizes / sizes.sum()).astype(np.float32)))
     shared = spark.sparkContext.broadcast((model, words, np.log10(word_counts + 0.5), np.log10(sums)))
 
