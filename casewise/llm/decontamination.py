@@ -120,10 +120,18 @@ class BenchmarkIndex:
 
     @cached_property
     def _automaton(self) -> tuple:
-        """The automaton; by state, the items that have its run of window length;
-        by state, the short items that end with its longest run."""
+        """The automaton; by state, the state of just the last ``window`` words of
+        a longer match; by such a state, the items that have these words; by
+        state, the short items that are its longest run; by state, the nearest
+        state for an end of its run that is a short item, 0 if there is none."""
         sequences = [x.tolist() for x in self._words[1]]
         automaton = SuffixAutomaton(sequences)
+        link, length = automaton.link, automaton.length
+        by_length = sorted(range(1, len(length)), key=length.__getitem__)
+        at_window = list(range(len(length)))
+        for state in by_length:
+            if length[link[state]] >= self.window:
+                at_window[state] = at_window[link[state]]
         windows: dict[int, set[int]] = {}
         whole: dict[int, list[int]] = {}
         for item, sequence in enumerate(sequences):
@@ -131,15 +139,13 @@ class BenchmarkIndex:
             for symbol in sequence:
                 state, matched = automaton.step(state, matched, symbol)
                 if matched >= self.window:
-                    windows.setdefault(self._at_window(automaton, state), set()).add(item)
+                    windows.setdefault(at_window[state], set()).add(item)
             if 0 < len(sequence) < self.window:
                 whole.setdefault(state, []).append(item)
-        return automaton, windows, whole
-
-    def _at_window(self, automaton: SuffixAutomaton, state: int) -> int:
-        while automaton.length[automaton.link[state]] >= self.window:
-            state = automaton.link[state]
-        return state
+        short = [0] * len(length)
+        for state in by_length if whole else ():
+            short[state] = state if state in whole else short[link[state]]
+        return automaton, at_window, windows, whole, short
 
     @cached_property
     def shortest(self) -> int:
@@ -167,7 +173,7 @@ class BenchmarkIndex:
         return np.cumsum(hit[:-1]) > 0, items
 
     def _stream(self, ids: list[int], at: int, hit: np.ndarray) -> set[int]:
-        automaton, windows, whole = self._automaton
+        automaton, at_window, windows, whole, short = self._automaton
         state = matched = 0
         got: set[int] = set()
         for i, symbol in enumerate(ids, at + 1):
@@ -175,15 +181,14 @@ class BenchmarkIndex:
             if matched >= self.window:
                 hit[i - self.window] += 1
                 hit[i] -= 1
-                got |= windows[self._at_window(automaton, state)]
+                got |= windows[at_window[state]]
             if whole:
-                up = state if matched == automaton.length[state] else automaton.link[state]
-                while up > 0:
-                    if up in whole:
-                        hit[i - automaton.length[up]] += 1
-                        hit[i] -= 1
-                        got.update(whole[up])
-                    up = automaton.link[up]
+                up = short[state if matched == automaton.length[state] else automaton.link[state]]
+                while up:
+                    hit[i - automaton.length[up]] += 1
+                    hit[i] -= 1
+                    got.update(whole[up])
+                    up = short[automaton.link[up]]
         return got
 
 
