@@ -1,49 +1,128 @@
-"""The landing and load jobs agree with a record-at-a-time statement of the rules."""
+"""Landed records: small made-up payloads and the rows that each must give."""
 
 from __future__ import annotations
 
 import datetime
-import decimal
+from decimal import Decimal
 
 import pytest
 
-import record_rules as ref
-from casewise.plans import loading
-
-CASES = {
-    "scan_landed_records": ("scan", ["batch_id", "record_pos", "batch_name", "kind", "safety_report_id"]),
-    "flatten_report_headers": ("headers", None),
-    "flatten_patients": ("patients", None),
-    "explode_drug_entries": ("drugs", None),
-    "explode_reaction_entries": ("reactions", None),
-    "classify_records": ("classify", None),
-    "dedup_first_seen": ("first_seen", None),
+from casewise.operators import load, normalize
+from casewise.sources import landed as L
+
+LANDED = "batch_id long, batch_name string, search_term string, record_pos int, landed_at timestamp, payload string"
+
+
+def landed(spark, *batches: list[str]):
+    rows = [(b, f"batch{b}", "term", pos, None, payload) for b, batch in enumerate(batches, 1) for pos, payload in enumerate(batch)]
+    return spark.createDataFrame(rows, LANDED)
+
+
+KINDS = {
+    '{"safetyreportid": "A 1 "}': ("object", "A 1 "),
+    '{"safetyreportid": 12345678901234567890}': ("object", "12345678901234567890"),
+    '{"safetyreportid": true}': ("object", "True"),
+    '{"safetyreportid": null}': ("object", None),
+    '{"safetyreportid": ["x"]}': ("object", None),
+    "{}": ("object", None),
+    " [1, 2]": ("array", None),
+    '"text"': ("string", None),
+    "-1.5": ("number", None),
+    "false": ("boolean", None),
+    "null": ("null", None),
+    '{"safetyreportid": "cut': ("invalid", None),
+    "": ("invalid", None),
+    '{"safetyreportid": "a"} more': ("invalid", None),
+    '{"safetyreportid": "a"}}': ("invalid", None),
+    '{"safetyreportid": "a"}, {"safetyreportid": "b"}': ("invalid", None),
 }
 
 
-def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return str(v)
-    if isinstance(v, (datetime.date,)):
-        return v.isoformat()
-    return v
+def test_kind_and_id_of_each_payload(spark):
+    records = landed(spark, list(KINDS))
+    found = L.scan_landed_records(records.unionByName(records)).collect()
+    assert len(found) == len(KINDS), "exact copies count once"
+    payloads = list(KINDS)
+    assert {payloads[r.record_pos]: (r.kind, r.safety_report_id) for r in found} == KINDS
+
+
+#: Payload and disposition, in load order over two batches; "stored" is an id that the tables already have.
+DISPOSITIONS = [
+    [
+        ("[1]", "error_shape"),
+        ("not json", "error_shape"),
+        ('{"safetyreportid": ""}', "skipped_no_id"),
+        ('{"safetyreportid": 0}', "skipped_no_id"),
+        ('{"patient": 1}', "skipped_no_id"),
+        ('{"safetyreportid": "a", "patient": null}', "error_shape"),
+        ('{"safetyreportid": "a", "patient": {"drug": "x"}}', "error_shape"),
+        ('{"safetyreportid": "a", "patient": {"drug": [{"openfda": null}]}}', "error_shape"),
+        ('{"safetyreportid": "a", "patient": {"drug": [{"openfda": {"generic_name": []}}]}}', "error_shape"),
+        ('{"safetyreportid": "a", "patient": {"reaction": ["x"]}}', "error_shape"),
+        ('{"safetyreportid": "a"}', "loaded"),
+        ('{"safetyreportid": "a"}', "skipped_duplicate"),
+        ('{"safetyreportid": "0"}', "loaded"),
+        ('{"safetyreportid": "stored"}', "skipped_existing"),
+        ('{"safetyreportid": "b", "patient": {"patientonsetage": "99999"}}', "error_overflow"),
+    ],
+    [
+        ('{"safetyreportid": "a"}', "skipped_existing"),
+        ('{"safetyreportid": "A"}', "loaded"),
+        ('{"safetyreportid": "b", "patient": {"patientonsetage": "99"}}', "loaded"),
+    ],
+]
+
+
+def test_each_record_gets_the_first_disposition_that_holds(spark):
+    parsed = L.parse_landed(landed(spark, *[[p for p, _ in batch] for batch in DISPOSITIONS]))
+    stored = spark.createDataFrame([("stored",)], "safety_report_id string")
+    found = {(r.batch_id, r.record_pos): r.disposition for r in load.classify_records(parsed, stored).collect()}
+    assert found == {(b, pos): want for b, batch in enumerate(DISPOSITIONS, 1) for pos, (_, want) in enumerate(batch)}
+
+
+REPORT = """{
+  "safetyreportid": "r1", "serious": "1", "seriousnessdeath": "2", "receiptdate": "20240229", "receivedate": "20230229",
+  "occurcountry": "DE", "primarysource": {"qualification": "1"},
+  "patient": {
+    "patientsex": "2", "patientonsetage": "41.25", "patientweight": "-3",
+    "drug": [
+      {"medicinalproduct": "Some Drug", "drugcharacterization": "1", "drugindication": "Pain",
+       "openfda": {"generic_name": ["SOMEDRUG"], "manufacturer_name": ["Maker A", "Maker B"]}},
+      {"medicinalproduct": "OTHER", "drugcharacterization": "2"}],
+    "reaction": {"reactionmeddrapt": "Headache", "reactionoutcome": "1"}}}"""
 
 
 @pytest.fixture(scope="module")
-def expected(request):
-    return {}
-
-
-@pytest.mark.parametrize("job", sorted(CASES))
-def test_job_matches_record_rules(spark, tables_dir, job, expected):
-    if tables_dir not in expected:
-        expected[tables_dir] = ref.run(tables_dir)
-    part, cols = CASES[job]
-    df = getattr(loading, job)(spark, tables_dir)
-    if cols:
-        df = df.select(*cols)
-    got = sorted(tuple(_norm(x) for x in r) for r in df.collect())
-    want = sorted(tuple(_norm(x) for x in r) for r in expected[tables_dir][part])
-    assert len(got) == len(want)
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not mismatches, mismatches[:5]
+def report(spark):
+    return L.parse_landed(landed(spark, [REPORT])).cache()
+
+
+def test_report_header(report):
+    row = normalize.flatten_report_headers(report).first()
+    assert (row.safety_report_id, row.serious, row.serious_death, row.serious_other) == ("r1", True, False, None)
+    assert (row.receipt_date, row.receive_date) == (datetime.date(2024, 2, 29), None), "no such day in 2023"
+    assert (row.reporter_country, row.reporter_qualification, row.outcome) == ("DE", "physician", None)
+
+
+def test_report_patient(report):
+    row = normalize.flatten_patients(report).first()
+    assert (row.safety_report_id, row.sex, row.weight_kg) == ("r1", "female", None), "a weight below 0 is none"
+    assert row.age_years in (Decimal("41.2"), Decimal("41.3"))
+
+
+def test_report_drugs(report):
+    rows = sorted(normalize.explode_drugs(report).collect(), key=lambda r: r.drug_seq)
+    assert [(r.medicinal_product, r.generic_name.lower(), r.manufacturer_name, r.drug_role, r.drug_role_label, r.indication) for r in rows] == [
+        ("Some Drug", "somedrug", "Maker A", "1", "suspect", "Pain"), ("OTHER", "other", None, "2", "concomitant", None)]
+
+
+def test_a_single_reaction_counts_as_a_list_of_one(report):
+    rows = normalize.explode_reactions(report).collect()
+    assert [(r.reaction_seq, r.reaction_term, r.outcome) for r in rows] == [(0, "Headache", "recovered")]
+
+
+def test_first_seen_record_of_each_batch(spark):
+    batch = ['{"safetyreportid": "a"}', '{"safetyreportid": "b"}', '{"safetyreportid": "a"}', '{"safetyreportid": "a"}']
+    found = load.dedup_first_seen(L.parse_landed(landed(spark, batch, batch[:1]))).collect()
+    assert sorted((r.batch_id, r.safety_report_id, r.record_pos, r.later_copies) for r in found) == [
+        (1, "a", 0, 2), (1, "b", 1, 0), (2, "a", 0, 0)]
