@@ -23,10 +23,6 @@ def field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def is_missing(x: Column) -> Column:
-    return x.isNull()
-
-
 def is_json_null(x: Column) -> Column:
     return x.isNotNull() & F.is_variant_null(x)
 
@@ -81,10 +77,6 @@ def _kind_from_char(c: Column) -> Column:
     )
 
 
-def is_string(x: Column) -> Column:
-    return scalar_type(x) == "STRING"
-
-
 def _is_integer_type(t: Column) -> Column:
     return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
 

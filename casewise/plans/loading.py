@@ -79,7 +79,7 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
     bad = load.quarantine(_classified(spark, root))
     out = work_folder(spark, "quarantine")
     bad.write.mode("overwrite").partitionBy("batch_id").parquet(out)
-    return spark.read.parquet(out).select(
+    return spark.read.schema(bad.schema).parquet(out).select(
         F.col("batch_id").cast("long"), "batch_name", F.col("record_pos").cast("int"), "safety_report_id",
         "reason", "payload",
     )

@@ -24,9 +24,24 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_records")
 
 
+# Follows each payload when it is read, to show that the payload ended there.
+_END = "casewise-end-of-record"
+
+
 def with_variant(df: DataFrame, text_col: str = "payload") -> DataFrame:
-    """Parse JSON text once into variant column ``v``; malformed text gives NULL."""
-    return df.withColumn("v", F.try_parse_json(F.col(text_col)))
+    """Parse JSON text once into variant column ``v``; malformed text gives NULL.
+
+    The parser ignores whatever follows a complete value. So the text is read as
+    the first of two list elements, and counts only if the known second one
+    comes right after it.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(f'\n,"{_END}"]')))
+    complete = F.try_variant_get("_listed", "$[1]", "string") == _END
+    return (
+        df.withColumn("_listed", listed)
+        .withColumn("v", F.when(complete, F.try_variant_get("_listed", "$[0]", "variant")))
+        .drop("_listed")
+    )
 
 
 def spread(landed: DataFrame) -> DataFrame:
