@@ -1,12 +1,10 @@
 """Matching stored drug rows to catalog slugs.
 
 A drug row matches a slug when its lower-cased generic name or product name
-contains the slug as a substring. The catalog is a display list of a handful
-of drugs, so the usual plan broadcasts it and tests every drug row against
-every slug inside one map stage (no shuffle of the drug table). The broadcast
-is taken only after the catalog's row count is checked against
-``BROADCAST_SLUG_LIMIT``; a larger catalog is matched by an equi-join on
-generated substrings instead, which shuffles but never compares all pairs.
+contains the slug as a substring. Drug tables repeat few names many times, so
+the distinct name pairs are matched, by an equi-join of their substrings with
+the catalog, and the hits are joined back to the drug rows on the names. No
+name is compared with every slug, and the plan is the same for any catalog.
 """
 
 from __future__ import annotations
@@ -16,60 +14,35 @@ from pyspark.sql import functions as F
 
 from casewise.schemas import SUSPECT
 
-# Largest catalog broadcast to every task for the substring test.
-BROADCAST_SLUG_LIMIT = 10_000
 
+def _name(column: str) -> Column:
+    """A lower-cased name; a missing one contains nothing, like an empty one."""
+    return F.coalesce(F.lower(column), F.lit(""))
 
-def _lower_names(drugs: DataFrame) -> tuple[Column, Column]:
-    return F.lower(drugs["generic_name"]), F.lower(drugs["medicinal_product"])
+
+def _substrings(name: Column) -> Column:
+    """All parts of ``name`` as long as one of ``_lengths``."""
+    return F.flatten(F.transform(
+        F.filter("_lengths", lambda n: n <= F.length(name)),
+        lambda n: F.transform(F.sequence(F.lit(1), F.length(name) - n + 1), lambda i: F.substr(name, i, n))))
 
 
 def match_drug_rows(drugs: DataFrame, catalog: DataFrame, slug_col: str = "slug") -> DataFrame:
     """Drug rows paired with every catalog slug they match, with ``slug`` and ``ordinal``.
 
-    A row matching two slugs appears twice, once per slug. ``catalog`` needs
-    ``slug`` and ``ordinal`` (``slug_col`` names the match text when it differs).
+    A row matching two slugs appears twice, once per slug, however many aliases
+    of a slug it matches. ``catalog`` needs ``slug`` and ``ordinal`` (``slug_col``
+    names the match text when it differs).
     """
-    cat = catalog.select(
-        F.col(slug_col).alias("_match"), F.col("slug").alias("slug"), F.col("ordinal")
-    ).where(F.col("_match").isNotNull() & (F.col("_match") != ""))
-    n_slugs = cat.count()
-    if n_slugs <= BROADCAST_SLUG_LIMIT:
-        g, p = F.lower(F.col("generic_name")), F.lower(F.col("medicinal_product"))
-        cond = F.coalesce(F.contains(g, F.col("_match")), F.lit(False)) | F.coalesce(
-            F.contains(p, F.col("_match")), F.lit(False)
-        )
-        joined = drugs.join(F.broadcast(cat), cond, "inner")
-        # one row per (drug row, slug) even when several aliases of a slug match
-        if slug_col != "slug":
-            keys = [c for c in drugs.columns] + ["slug", "ordinal"]
-            return joined.drop("_match").dropDuplicates(keys)
-        return joined.drop("_match")
-    return _match_by_substrings(drugs, cat)
-
-
-def _match_by_substrings(drugs: DataFrame, cat: DataFrame) -> DataFrame:
-    """Exact substring match as an equi-join: every substring of each name with a
-    length some slug has is generated and joined to the catalog on equality."""
-    lengths = sorted(r[0] for r in cat.select(F.length("_match")).distinct().collect())
-    tagged = drugs.withColumn("_row", F.monotonically_increasing_id())
-
-    def subs(name: Column) -> Column:
-        parts = [
-            F.when(
-                F.length(name) >= n,
-                F.transform(F.sequence(F.lit(1), F.length(name) - n + 1), lambda i: F.substring(name, i, n)),
-            ).otherwise(F.array().cast("array<string>"))
-            for n in lengths
-        ]
-        return F.coalesce(F.flatten(F.array(*parts)), F.array().cast("array<string>"))
-
-    g, p = F.lower(F.col("generic_name")), F.lower(F.col("medicinal_product"))
-    pieces = tagged.select(
-        "_row", F.explode(F.array_distinct(F.concat(subs(g), subs(p)))).alias("_match")
-    )
-    hits = pieces.join(cat, "_match").select("_row", "slug", "ordinal").distinct()
-    return tagged.join(hits, "_row").drop("_row")
+    cat = catalog.select(F.col(slug_col).alias("_match"), "slug", "ordinal").where(F.col("_match") != "")
+    lengths = cat.agg(F.collect_set(F.length("_match")).alias("_lengths"))  # one row
+    names = drugs.select(_name("generic_name").alias("_g"), _name("medicinal_product").alias("_p")).distinct()
+    pieces = names.join(F.broadcast(lengths)).select(
+        "_g", "_p", F.explode(F.array_distinct(F.concat(_substrings(F.col("_g")), _substrings(F.col("_p"))))).alias("_match"))
+    hits = pieces.join(cat, "_match").select("_g", "_p", "slug", "ordinal").distinct()
+    return drugs.join(
+        hits, (_name("generic_name") == F.col("_g")) & (_name("medicinal_product") == F.col("_p"))
+    ).drop("_g", "_p")
 
 
 def matching_suspects(drugs: DataFrame, catalog: DataFrame, slug_col: str = "slug") -> DataFrame:

@@ -45,19 +45,13 @@ def with_variant(df: DataFrame, text_col: str = "payload") -> DataFrame:
 
 
 def spread(landed: DataFrame) -> DataFrame:
-    """Hash-partition the records on their key when the scan has fewer splits
-    than the cluster has cores.
-
-    Parsing is CPU-bound; a few large files (or single row groups) would leave
-    most cores idle. Partitioning on (batch_id, record_pos) before parsing lets
-    the later copy removal reuse this partitioning, so the input is shuffled
-    once either way. Inputs already split widely are left as they are and are
-    shuffled after parsing, when the rows are smaller.
+    """Hash-partition the records on their key.
+
+    Parsing is CPU-bound, and a file may be a single row group, which one task
+    would read and parse. The later removal of copies reuses this partitioning,
+    so the input is shuffled once.
     """
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() < cores:
-        return landed.repartition(cores, *RECORD_KEYS)
-    return landed
+    return landed.repartition(*RECORD_KEYS)
 
 
 def parse_landed(landed: DataFrame, keep_payload: bool = True) -> DataFrame:
