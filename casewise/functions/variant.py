@@ -77,12 +77,19 @@ def _kind_from_char(c: Column) -> Column:
     )
 
 
-def _is_integer_type(t: Column) -> Column:
-    return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
+def _is_integer(x: Column, t: Column) -> Column:
+    """Whether a JSON number was written without fraction and exponent.
+
+    The variant drops the zeros of ``1.0`` but keeps the number a decimal, while
+    an integer is a decimal only where it exceeds a long.
+    """
+    return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | (
+        t.rlike(r"^DECIMAL\(\d+,0\)$") & F.try_variant_get(x, "$", "long").isNull()
+    )
 
 
 def _is_number_type(t: Column) -> Column:
-    return _is_integer_type(t) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
 def json_kind(x: Column) -> Column:
@@ -118,7 +125,7 @@ def code_text(x: Column, missing: str | None = "", t: Column | None = None) -> C
         F.when(x.isNull(), F.lit(missing))
         .when(t == "VOID", F.lit("None"))
         .when(t == "BOOLEAN", F.when(F.try_variant_get(x, "$", "boolean"), "True").otherwise("False"))
-        .when((t == "STRING") | _is_integer_type(t), plain)
+        .when((t == "STRING") | _is_integer(x, t), plain)
         .when(_is_number_type(t) & ~plain.contains(".") & ~F.lower(plain).contains("e"), F.concat(plain, F.lit(".0")))
         .otherwise(plain)
     )
@@ -144,7 +151,7 @@ def id_text(x: Column, t: Column | None = None) -> Column:
     ``True``/``False`` for booleans; NULL for anything else."""
     t = scalar_type(x) if t is None else t
     return (
-        F.when((t == "STRING") | _is_integer_type(t), F.try_variant_get(x, "$", "string"))
+        F.when((t == "STRING") | _is_integer(x, t), F.try_variant_get(x, "$", "string"))
         .when(t == "BOOLEAN", F.when(F.try_variant_get(x, "$", "boolean"), "True").otherwise("False"))
     )
 

@@ -1,11 +1,12 @@
 """Incremental, audited loads of parsed records into a :class:`CaseStore`.
 
-One batch is one run. The classified records are checkpointed once, because
-classification reads the very tables the load appends to and the four table
-writes must all see the same classification. Rows are written per table under
-their run id; the ``complete`` run rows are appended last and make the rows
-visible. Loading the same batches again classifies their records as
-``skipped_existing`` and adds no case rows.
+One batch is one run. Runs are opened in the run log before any row is written
+and closed as ``complete`` last, which makes their rows visible. A load that
+stops leaves its runs open; the next load closes them as errors. The classified
+records are checkpointed once, because classification reads the very tables the
+load appends to and all table writes must see the same classification. Loading
+the same batches again classifies their records as ``skipped_existing`` and adds
+no case rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from casewise.operators import load, normalize
 from casewise.session import reliable_checkpoint
 from casewise.sources.store import CaseStore
 
+COUNTERS = ["rows_extracted", "rows_loaded", "rows_skipped", "rows_errored"]
+
 
 def load_batches(store: CaseStore, parsed: DataFrame, batches: DataFrame, batch: str = "batch_id",
                  pos: str = "record_pos", label: str = "search_term") -> DataFrame:
@@ -29,23 +32,59 @@ def load_batches(store: CaseStore, parsed: DataFrame, batches: DataFrame, batch:
     brand recorded as the run's drug name), including batches without records.
     Returns one row per batch with its ``etl_run_id`` and counters.
     """
-    spark = parsed.sparkSession
-    started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    first_id = store.max_run_id() + 1
+    store.fail_open_runs()
+    parsed = reliable_checkpoint(parsed)
+    runs = _open_runs(store, parsed, batches, batch, label)
+    stored_ids = store.table("case_reports").select("safety_report_id")
+    classified = reliable_checkpoint(
+        load.classify_records(parsed, stored_ids, batch, pos).join(runs.select(batch, "etl_run_id"), batch)
+    )
+    _write_rows(store, classified, batch, pos)
+
+    counters = load.batch_counters(classified, [batch])
+    zero = F.lit(0).cast("long")
+    summary = reliable_checkpoint(
+        runs.drop("rows_extracted").join(counters, batch, "left").select(
+            *[c for c in runs.columns if c != "rows_extracted"], *[F.coalesce(c, zero).alias(c) for c in COUNTERS]
+        )
+    )
+    store.log_runs(_log_rows(summary, batch, label, "complete", F.lit(_now())))
+    return summary.withColumn("status", F.lit("complete"))
+
+
+def _now() -> datetime.datetime:
+    return datetime.datetime.now(datetime.timezone.utc)
+
+
+def _open_runs(store: CaseStore, parsed: DataFrame, batches: DataFrame, batch: str, label: str) -> DataFrame:
+    """Number the runs past every id in use and log them as started."""
+    extracted = parsed.groupBy(batch).agg(F.count(F.lit(1)).alias("rows_extracted"))
     # one row per batch: small, ordered once to number the runs
-    runs = batches.select(
-        "*", (F.lit(first_id) + F.row_number().over(Window.orderBy(batch)) - 1).cast("long").alias("etl_run_id")
+    number = F.row_number().over(Window.orderBy(batch)) + F.lit(store.max_run_id()).cast("long")
+    runs = reliable_checkpoint(
+        batches.join(extracted, batch, "left").select(
+            *batches.columns, F.coalesce("rows_extracted", F.lit(0).cast("long")).alias("rows_extracted"),
+            number.alias("etl_run_id"), F.lit(_now()).alias("started_at"),
+        )
     )
-    stored_ids = store.table("case_reports").select("safety_report_id")
-    parsed = reliable_checkpoint(parsed)
-    classified = load.classify_records(parsed, stored_ids, batch, pos).join(
-        runs.select(batch, "etl_run_id"), batch
+    none = F.lit(0).cast("long")
+    opened = runs.withColumns({"rows_loaded": none, "rows_skipped": none, "rows_errored": F.lit(None).cast("long")})
+    store.log_runs(_log_rows(opened, batch, label, "started", F.lit(None).cast("timestamp")))
+    return runs
+
+
+def _log_rows(runs: DataFrame, batch: str, label: str, status: str, completed_at) -> DataFrame:
+    return runs.select(
+        "etl_run_id", F.col(label).alias("drug_name"), F.lit(S.ENDPOINT).alias("endpoint"), *COUNTERS,
+        F.lit(status).alias("status"), F.lit(None).cast("string").alias("error_message"), "started_at",
+        completed_at.alias("completed_at"), F.col(batch).cast("long").alias("batch_id"),
     )
-    classified = reliable_checkpoint(classified)
-    stamp = F.lit(started).cast("timestamp")
-    loaded = classified.where(F.col("disposition") == S.LOADED).withColumn("created_at", stamp)
-    keys = ["etl_run_id", "created_at"]
 
+
+def _write_rows(store: CaseStore, classified: DataFrame, batch: str, pos: str) -> None:
+    """Append the rows of loaded records to the case tables and set failed records aside."""
+    loaded = classified.where(F.col("disposition") == S.LOADED).withColumn("created_at", F.lit(_now()))
+    keys = ["etl_run_id", "created_at"]
     store.append("case_reports", loaded.select(*normalize.HEADER_COLUMNS, *keys))
     store.append("case_patients", loaded.select(*normalize.PATIENT_COLUMNS, *keys))
     store.append(
@@ -74,28 +113,3 @@ def load_batches(store: CaseStore, parsed: DataFrame, batches: DataFrame, batch:
             "etl_run_id",
         ),
     )
-
-    counters = load.batch_counters(classified, [batch])
-    zero = F.lit(0).cast("long")
-    summary = runs.join(counters, batch, "left").select(
-        *runs.columns,
-        *[F.coalesce(F.col(c), zero).alias(c) for c in ["rows_extracted", "rows_loaded", "rows_skipped", "rows_errored"]],
-    )
-    summary = reliable_checkpoint(summary)
-    finished = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    store.append_runs(
-        summary.select(
-            "etl_run_id",
-            F.col(label).alias("drug_name"),
-            F.lit(S.ENDPOINT).alias("endpoint"),
-            "rows_extracted",
-            "rows_loaded",
-            "rows_skipped",
-            "rows_errored",
-            F.lit("complete").alias("status"),
-            F.lit(None).cast("string").alias("error_message"),
-            stamp.alias("started_at"),
-            F.lit(finished).cast("timestamp").alias("completed_at"),
-        )
-    )
-    return summary.withColumn("status", F.lit("complete"))

@@ -34,10 +34,15 @@ def passed_shape(parsed: DataFrame) -> DataFrame:
 
 
 def dedup_first_seen(parsed: DataFrame, batch: str = "batch_id", pos: str = "record_pos") -> DataFrame:
-    """The first record per (batch, id) among those passing rule 3, with the
-    number of later records of that batch carrying the same id."""
+    """The first record per (batch, id) among those passing rule 3, with its
+    ``overflow`` and the number of later records of that batch with the same id."""
+    # position and overflow share one number, so that the minimum stays a hash aggregate
+    numbered = F.col(pos).cast("long") * 2 + F.col("overflow").cast("long")
     return passed_shape(parsed).groupBy(batch, "safety_report_id").agg(
-        F.min(pos).alias(pos), (F.count(F.lit(1)) - 1).alias("later_copies")
+        F.min(numbered).alias("_first"), (F.count(F.lit(1)) - 1).alias("later_copies")
+    ).select(
+        batch, "safety_report_id", F.shiftright("_first", 1).cast(parsed.schema[pos].dataType).alias(pos),
+        (F.col("_first") % 2 == 1).alias("overflow"), "later_copies",
     )
 
 
@@ -56,8 +61,7 @@ def classify_records(parsed: DataFrame, stored_ids: DataFrame, batch: str = "bat
     leaves it, so that the joins back on that key shuffle only the small side.
     """
     keys = [batch, pos]
-    first = dedup_first_seen(parsed, batch, pos).select(batch, pos, "safety_report_id")
-    survivors = first.join(passed_shape(parsed).select(batch, pos, "overflow"), keys)
+    survivors = dedup_first_seen(parsed, batch, pos).drop("later_copies")
     loading_batch = (
         survivors.where(~F.col("overflow")).groupBy("safety_report_id").agg(F.min(batch).alias("_loading_batch"))
     )

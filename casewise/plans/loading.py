@@ -7,7 +7,7 @@ that write take their output folder from the session (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewise.operators import incremental, load, normalize
@@ -26,11 +26,12 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 def _classified(spark: SparkSession, root: str) -> DataFrame:
     """Dispositions of every landed record.
 
-    The classification reads the parsed records three times (first-seen ids,
-    survivors, final join); they are materialized once in the shared
-    checkpoint folder so the JSON is parsed once and the lineage is cut.
+    The classification reads the parsed records twice; what it and the audits
+    need of them is materialized once in the shared checkpoint folder, so the
+    JSON is parsed once and the lineage is cut.
     """
-    parsed = reliable_checkpoint(_parsed(spark, root))
+    parsed = reliable_checkpoint(_parsed(spark, root).select(
+        *L.BATCH_COLUMNS, "payload", "kind", "safety_report_id", "no_id", "bad_id", "shape_ok", "overflow", "version"))
     return load.classify_records(parsed, _stored_ids(spark, root))
 
 
@@ -112,6 +113,44 @@ def load_case_batches(spark: SparkSession, root: str) -> DataFrame:
     return load_landed(store, L.read_landed(spark, root))
 
 
+def finish_load(store: CaseStore, landed: DataFrame) -> DataFrame:
+    """Load the landed batches that no complete run of ``store`` has loaded yet."""
+    done = store.own_runs().where(F.col("status") == "complete").select("batch_id")
+    return load_landed(store, reliable_checkpoint(landed.join(done, "batch_id", "left_anti")))
+
+
+class LoadStopped(Exception):
+    """A load that was told to stop while it wrote its rows."""
+
+
+class StoppingStore(CaseStore):
+    """A store whose loads stop once their report rows are written."""
+
+    def append(self, name: str, df: DataFrame) -> None:
+        super().append(name, df)
+        raise LoadStopped(name)
+
+
+def resume_stopped_load(spark: SparkSession, root: str, stop_batch: int | None = None) -> DataFrame:
+    """Rehearse a restart: a load stops in ``stop_batch``, by default the middle
+    batch, and a second one finishes it. Returns every run of both loads."""
+    landed = L.read_landed(spark, root)
+    if stop_batch is None:
+        middle = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY batch_id)").cast("long")
+        stop_batch = landed.select("batch_id").distinct().agg(middle).first()[0]
+    folder = work_folder(spark, "case-store")
+    store = CaseStore(spark, folder, base=root)
+    load_landed(store, landed.where(F.col("batch_id") < stop_batch))
+    try:
+        load_landed(StoppingStore(spark, folder, base=root), landed.where(F.col("batch_id") == stop_batch))
+    except LoadStopped:
+        finish_load(store, landed)
+    attempt = F.row_number().over(Window.partitionBy("batch_id").orderBy("etl_run_id"))
+    return store.own_runs().select(
+        "batch_id", attempt.alias("attempt"), "etl_run_id", "status", *incremental.COUNTERS, "error_message"
+    )
+
+
 def rebuild_case_tables(spark: SparkSession, root: str) -> DataFrame:
     """Full run: reset the five tables, load every landed batch, count the rows."""
     store = CaseStore(spark, work_folder(spark, "case-store"), base=root).reset()

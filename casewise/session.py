@@ -8,21 +8,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.casewise.store.root"
+CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+    """The shared checkpoint folder of the cluster, from ``spark.checkpoint.dir``
+    or the context's checkpoint dir.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when neither is set, as in a local test session, a fresh folder is made
-    and registered as the checkpoint dir.
+    Where neither is set, a local session gets a fresh folder; on a cluster that
+    is an error, as its executors could not reach a folder of this machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="casewise-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -46,3 +49,8 @@ def reliable_checkpoint(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that repeat a key, as raw reports may."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

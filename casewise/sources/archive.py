@@ -1,45 +1,46 @@
 """Raw archives: each landed batch saved unmodified as one JSON array.
 
-A batch's payloads are written in record order, one per line, as the elements
-of a single JSON array under a folder named by the batch: the first line opens
-the array, every line but the last ends with a comma, the last closes it.
-Rows are streamed to the writer sorted by position, so no batch is ever held
-as one value. Payloads that are not valid JSON are kept as JSON strings so the
-array stays valid and nothing is lost. A rerun replaces only the batches being
-written (dynamic partition overwrite).
+A batch's payloads are written in record order as the elements of one JSON array
+in one file, in a folder named by the batch. The file is written and read record
+by record, never as one value, so a batch may have any size; one task writes it,
+as it is one file. A payload that is not valid JSON is kept as a JSON string.
+Archiving a batch again replaces that batch only.
+
+Payloads may span lines, so elements are parted by a run of white space of their
+own. A valid payload that has this very run between its tokens gets a plain line
+break there; every other payload reads back character by character.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casewise.sources.landed import RECORD_KEYS
-
+from casewise.sources.landed import RECORD_KEYS, with_variant
 
-def _as_json(payload):
-    """The payload when it is valid JSON, else the payload as a JSON string."""
-    quoted = F.to_json(F.array(payload))  # ["<escaped text>"]
-    return F.when(F.try_parse_json(payload).isNotNull(), payload).otherwise(
-        F.substring(quoted, F.lit(2), F.length(quoted) - 2)
-    )
+#: White space after each element.
+_BREAK = "\n\r\t\r\n"
+#: White space before an element that holds malformed text as a JSON string.
+_MALFORMED = "\r\t\r"
 
 
 def archive_batches(landed: DataFrame, path: str) -> DataFrame:
     """Write every batch of ``landed`` as one JSON array file under
     ``path/batch_name=<name>/`` and return (batch_id, batch_name, records)."""
-    records = landed.dropDuplicates(RECORD_KEYS).select(
-        "batch_id", "batch_name", "record_pos", F.col("payload")
-    )
+    records = landed.select("batch_id", "batch_name", "record_pos", "payload").dropDuplicates(RECORD_KEYS)
     bounds = records.groupBy("batch_id", "batch_name").agg(
         F.min("record_pos").alias("_first"), F.max("record_pos").alias("_last"), F.count(F.lit(1)).alias("records")
     )
-    lines = records.join(bounds.select("batch_id", "_first", "_last"), "batch_id").select(
+    listed = F.to_json(F.array("payload"))  # ["<escaped text>"]
+    element = F.when(F.col("v").isNotNull(), F.replace("payload", F.lit(_BREAK), F.lit("\n"))).otherwise(
+        F.concat(F.lit(_MALFORMED), F.substring(listed, F.lit(2), F.length(listed) - 2))
+    )
+    lines = with_variant(records).join(bounds.select("batch_id", "_first", "_last"), "batch_id").select(
         "batch_name", "record_pos",
         F.concat(
-            F.when(F.col("record_pos") == F.col("_first"), F.lit("[")).otherwise(F.lit("")),
-            F.coalesce(_as_json(F.col("payload")), F.lit("null")),
-            F.when(F.col("record_pos") == F.col("_last"), F.lit("]")).otherwise(F.lit(",")),
+            F.when(F.col("record_pos") == F.col("_first"), "[").otherwise(" "),
+            element,
+            F.when(F.col("record_pos") == F.col("_last"), "]").otherwise(","),
         ).alias("value"),
     )
     (
@@ -48,6 +49,7 @@ def archive_batches(landed: DataFrame, path: str) -> DataFrame:
         .select("value", "batch_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("lineSep", _BREAK)
         .partitionBy("batch_name")
         .text(path)
     )
@@ -55,19 +57,17 @@ def archive_batches(landed: DataFrame, path: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived batches back as (batch_name, record_pos, payload).
-
-    Valid payloads come back as JSON text (keys in the variant's order); a
-    payload that was not valid JSON comes back as its original text. A payload
-    that was itself a JSON string reads back as that string's value, since the
-    archive stores malformed payloads in the same form.
-    """
-    raw = spark.read.text(path, wholetext=True)
-    return raw.select(
+    """Archived batches back as (batch_name, record_pos, payload), with positions
+    counted from 0 and every payload as it was landed."""
+    lines = spark.read.schema("value string, batch_name string").option("lineSep", _BREAK).text(path).select(
         "batch_name",
-        F.posexplode(F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")).alias("record_pos", "v"),
-    ).select(
-        "batch_name", "record_pos",
-        F.when(F.schema_of_variant("v") == "STRING", F.try_variant_get("v", "$", "string"))
-        .otherwise(F.to_json("v")).alias("payload"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
+        F.substring("value", F.lit(2), F.length("value") - 2).alias("_element"),
+    )
+    text = F.get(F.from_json(F.concat(F.lit("["), "_element", F.lit("]")), "array<string>"), F.lit(0))
+    return lines.select(
+        "batch_name",
+        (F.row_number().over(Window.partitionBy("batch_name").orderBy("_block", "_line")) - 1).alias("record_pos"),
+        F.when(F.col("_element").startswith(_MALFORMED), text).otherwise(F.col("_element")).alias("payload"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casewise.functions import variant as V
 from casewise.operators.normalize import parse_records
+from casewise.session import accept_repeated_keys
 from casewise.sources.store import read_table
 
 RECORD_KEYS = ["batch_id", "record_pos"]
@@ -33,8 +34,9 @@ def with_variant(df: DataFrame, text_col: str = "payload") -> DataFrame:
 
     The parser ignores whatever follows a complete value. So the text is read as
     the first of two list elements, and counts only if the known second one
-    comes right after it.
+    comes right after it. An object may repeat a key; its last value counts.
     """
+    accept_repeated_keys(df.sparkSession)
     listed = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(f'\n,"{_END}"]')))
     complete = F.try_variant_get("_listed", "$[1]", "string") == _END
     return (

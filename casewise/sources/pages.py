@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions import variant as V
+from casewise.session import accept_repeated_keys
 from casewise.sources.store import read_table
 
 PAGE_SIZE = 100
@@ -21,6 +22,7 @@ MAX_PAGES = 10
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return read_table(spark, root, "api_pages")
 
 

@@ -7,12 +7,18 @@ retyped column fails loudly instead of being inferred.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from casewise import schemas
+from casewise.session import reliable_checkpoint
+
+#: A store's own run log also tells which batch a run loads.
+RUN_LOG = StructType([*schemas.LOAD_RUNS.fields, StructField("batch_id", LongType())])
 
 
 def table_path(root: str, name: str) -> str:
@@ -66,12 +72,12 @@ class CaseStore:
     """A writable store of the five tables over an optional read-only base.
 
     The store's own rows live under ``root/<table>/etl_run_id=<id>/`` as Parquet.
-    A load writes its rows first and its ``complete`` run rows last, and readers
-    only see own rows whose run is complete, so a load that stops midway stays
-    invisible; its partitions are overwritten when the run id is taken again,
-    because every load starts past the highest id found in runs or data.
-    ``base`` is a folder of tables in the flat layout (``<name>.parquet``) that
-    the store reads as already stored and never changes.
+    Its run log gets a ``started`` row when a run opens and a second row when the
+    run closes, which then counts. Readers only see own rows whose run is
+    complete, so a load that stops midway stays invisible. Run ids are never used
+    twice. ``base`` is a folder of tables in the flat layout (``<name>.parquet``)
+    that the store reads as already stored and never changes. One load at a time
+    may write to a store.
     """
 
     TABLES = ("case_reports", "case_patients", "case_drugs", "case_reactions", "load_runs")
@@ -95,7 +101,7 @@ class CaseStore:
         return f"{self.root}/{name}"
 
     def _schema(self, name: str):
-        return schemas.QUARANTINE if name == "quarantine" else schemas.TABLE_SCHEMAS[name]
+        return {"quarantine": schemas.QUARANTINE, "load_runs": RUN_LOG}.get(name) or schemas.TABLE_SCHEMAS[name]
 
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], self._schema(name))
@@ -106,8 +112,16 @@ class CaseStore:
     def complete_run_ids(self) -> DataFrame:
         return self._own("load_runs").where(F.col("status") == "complete").select("etl_run_id")
 
+    def own_runs(self) -> DataFrame:
+        """The store's own runs as they stand, each with the batch that it loads."""
+        rest = [c for c in RUN_LOG.fieldNames() if c != "etl_run_id"]
+        latest = self._own("load_runs").groupBy("etl_run_id").agg(
+            F.max_by(F.struct(*rest), F.col("status") != "started").alias("run")
+        )
+        return latest.select("etl_run_id", "run.*")
+
     def runs(self) -> DataFrame:
-        own = self._own("load_runs")
+        own = self.own_runs().drop("batch_id")
         return read_table(self.spark, self.base, "load_runs").unionByName(own) if self.base else own
 
     def table(self, name: str) -> DataFrame:
@@ -143,20 +157,34 @@ class CaseStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Write ``df`` under its etl_run_id partitions, replacing partitions of
-        the same run ids left by a stopped load."""
+        the same run ids. Rows are brought together by run, so that a run has few
+        files; Spark splits the large runs over several tasks."""
         (
             df.select(*self._schema(name).fieldNames())
+            .hint("rebalance", "etl_run_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("etl_run_id")
             .parquet(self._own_path(name))
         )
 
-    def append_runs(self, runs: DataFrame) -> None:
-        runs.select(*schemas.LOAD_RUNS.fieldNames()).write.mode("append").partitionBy("etl_run_id").parquet(
+    def log_runs(self, runs: DataFrame) -> None:
+        """Add the opening or closing rows of runs to the log."""
+        runs.select(*RUN_LOG.fieldNames()).coalesce(1).write.mode("append").partitionBy("etl_run_id").parquet(
             self._own_path("load_runs")
         )
 
+    def fail_open_runs(self) -> None:
+        """Close the runs that a stopped load left open, as runs that ended in an error."""
+        left_open = reliable_checkpoint(self.own_runs().where(F.col("status") == "started"))
+        self.log_runs(
+            left_open.withColumns({
+                "status": F.lit("error"),
+                "error_message": F.lit("the load stopped before this run was complete"),
+                "completed_at": F.current_timestamp(),
+            })
+        )
+
     def reset(self) -> "CaseStore":
-        """A store at a new location with all five tables empty and no base."""
-        return CaseStore(self.spark, f"{self.root}-reset", base=None)
+        """A store in a new folder with all five tables empty and no base."""
+        return CaseStore(self.spark, f"{self.root}-{uuid.uuid4().hex[:12]}", base=None)

@@ -21,6 +21,9 @@ def landed(spark, *batches: list[str]):
 KINDS = {
     '{"safetyreportid": "A 1 "}': ("object", "A 1 "),
     '{"safetyreportid": 12345678901234567890}': ("object", "12345678901234567890"),
+    '{"safetyreportid": 123}': ("object", "123"),
+    '{"safetyreportid": 123.0}': ("object", None),
+    '{"safetyreportid": "a", "safetyreportid": "b"}': ("object", "b"),
     '{"safetyreportid": true}': ("object", "True"),
     '{"safetyreportid": null}': ("object", None),
     '{"safetyreportid": ["x"]}': ("object", None),
@@ -104,6 +107,21 @@ def test_report_header(report):
     assert (row.reporter_country, row.reporter_qualification, row.outcome) == ("DE", "physician", None)
 
 
+def test_codes_count_only_as_written(spark):
+    values = ['"1"', "1", "1.0", "true", "null"]
+    payloads = [
+        f'{{"safetyreportid": "r", "serious": {v}, "patient": {{"patientsex": {v}, "drug": {{"drugcharacterization": {v}}}}}}}'
+        for v in values
+    ]
+    parsed = L.parse_landed(landed(spark, payloads))
+    flags = {r.record_pos: r.serious for r in normalize.flatten_report_headers(parsed).collect()}
+    sexes = {r.record_pos: r.sex for r in normalize.flatten_patients(parsed).collect()}
+    roles = {r.record_pos: r.drug_role_label == "suspect" for r in normalize.explode_drugs(parsed).collect()}
+    assert [flags[i] for i in range(5)] == [True, True, False, False, None]
+    assert [sexes[i] == "male" for i in range(5)] == [True, True, False, False, False]
+    assert [roles[i] for i in range(5)] == [True, True, False, False, False]
+
+
 def test_report_patient(report):
     row = normalize.flatten_patients(report).first()
     assert (row.safety_report_id, row.sex, row.weight_kg) == ("r1", "female", None), "a weight below 0 is none"

@@ -1,7 +1,9 @@
-"""Properties of the incremental load, the streamed load and the raw archive."""
+"""Properties of the incremental load, its restart, the streams and the raw archive."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from casewise.plans import loading, streams
@@ -10,31 +12,64 @@ from casewise.sources import archive
 from casewise.sources import landed as L
 from casewise.sources.store import CaseStore
 
+LANDED = "batch_id long, batch_name string, search_term string, record_pos int, landed_at timestamp, payload string"
+
+
+def landed(spark, *batches: list[str]):
+    at = datetime.datetime(2024, 5, 1, 12)
+    rows = [(b, f"batch{b}", "term", pos, at, p) for b, batch in enumerate(batches, 1) for pos, p in enumerate(batch)]
+    return spark.createDataFrame(rows, LANDED)
+
+
+def report(name: str) -> str:
+    return f'{{"safetyreportid": "{name}", "receiptdate": "20240105", "seriousnessdeath": "1"}}'
+
+
+def ids(store: CaseStore) -> list[str]:
+    return sorted(r[0] for r in store.table("case_reports").select("safety_report_id").collect())
+
+
+def test_counters_add_up_and_rerun_adds_nothing(spark):
+    store = CaseStore(spark, work_folder(spark, "prop-store"))
+    records = landed(spark, [report("a"), report("b"), report("a"), "[]"], [report("b"), report("c")])
+    before = datetime.datetime.now()
+    first = {r.batch_id: r for r in loading.load_landed(store, records).collect()}
+    assert [tuple(first[b])[3:7] for b in (1, 2)] == [(4, 2, 1, 1), (2, 1, 1, 0)]
+    assert ids(store) == ["a", "b", "c"]
+    stamps = [r[0] for r in store.table("case_reports").select("created_at").collect()]
+    assert all(before <= s <= datetime.datetime.now() for s in stamps), "load times are this moment in any time zone"
+    again = loading.load_landed(store, records).collect()
+    assert sum(r.rows_loaded for r in again) == 0
+    assert ids(store) == ["a", "b", "c"]
+    assert store.runs().count() == 4
+    assert {r.table_name: r.rows for r in loading.table_counts(store.reset()).collect()}["case_reports"] == 0
+
+
+def test_stopped_load_is_recorded_and_finished(spark, tmp_path):
+    records = landed(spark, [report("a")], [report("a"), report("b")], [report("b"), report("c")])
+    root = str(tmp_path)
+    records.write.parquet(f"{root}/landed_records.parquet")
+    empty = CaseStore(spark, work_folder(spark, "prop-base"))
+    for name in CaseStore.TABLES:
+        empty.table(name).write.parquet(f"{root}/{name}.parquet")
+    runs = sorted(loading.resume_stopped_load(spark, root).collect())
+    assert [(r.batch_id, r.attempt, r.status) for r in runs] == [
+        (1, 1, "complete"), (2, 1, "error"), (2, 2, "complete"), (3, 1, "complete")]
+    assert [tuple(r)[4:8] for r in runs] == [(1, 1, 0, 0), (2, 0, 0, None), (2, 1, 1, 0), (2, 1, 1, 0)]
+    assert [r.error_message is None for r in runs] == [True, False, True, True]
+    assert len({r.etl_run_id for r in runs}) == 4
+
 
-def test_counters_add_up_and_rerun_adds_nothing(spark, small_dir):
-    store = CaseStore(spark, work_folder(spark, "prop-store"), base=small_dir)
-    first = loading.load_landed(store, L.read_landed(spark, small_dir)).collect()
-    for r in first:
-        assert r.rows_extracted == r.rows_loaded + r.rows_skipped + r.rows_errored
-    counts = {r.table_name: r.rows for r in loading.table_counts(store).collect()}
-    assert counts["case_reports"] == counts["case_patients"]
-    second = loading.load_landed(store, L.read_landed(spark, small_dir)).collect()
-    assert sum(r.rows_loaded for r in second) == 0
-    again = {r.table_name: r.rows for r in loading.table_counts(store).collect()}
-    assert {k: v for k, v in again.items() if k != "load_runs"} == {
-        k: v for k, v in counts.items() if k != "load_runs"
-    }
-    assert again["load_runs"] == counts["load_runs"] + len(second)
-
-
-def test_unfinished_run_stays_invisible(spark, small_dir):
-    store = CaseStore(spark, work_folder(spark, "prop-stopped"), base=small_dir)
-    before = store.table("case_reports").count()
-    # rows written under a run id that never completes, as after a stop
-    partial = store.table("case_reports").limit(5).withColumn("etl_run_id", F.lit(10_000).cast("long"))
-    store.append("case_reports", partial)
-    assert store.table("case_reports").count() == before
-    assert store.max_run_id() >= 10_000
+def test_streams_go_on_in_their_folder(spark, tmp_path):
+    """A stream that is stopped and started again gives what one run gives."""
+    parts = [landed(spark, [report("a"), report("b"), "bad"]), landed(spark, [report("a")], [report("c"), report("b")])]
+    for job in (streams.stream_landing_counts, streams.stream_quarterly_counts, streams.stream_death_alerts):
+        root, folder = str(tmp_path / job.__name__), work_folder(spark, "prop-stream")
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(f"{root}/landed_records.parquet")
+            resumed = sorted(job(spark, root, folder).collect())
+        assert resumed == sorted(job(spark, root).collect())
+        assert 3 in resumed[0], "three different reports"
 
 
 def test_streamed_load_equals_batch_load(spark, small_dir):
@@ -43,31 +78,17 @@ def test_streamed_load_equals_batch_load(spark, small_dir):
     assert streamed == batch
 
 
-def test_archive_round_trip(spark, tables_dir):
+def test_archive_gives_back_every_payload(spark):
+    """Line breaks, cut or trailing text, strings and quotes are made up to break an array."""
+    batches = [
+        ['{"a": 1,\n "b": [1,\r\n2]}', '{"a": 1} trailing', '{"cut": "', '"text"', "[1, 2],", "", 'say "hi"\n', "1.0"],
+        ["{}"],
+    ]
     path = work_folder(spark, "prop-archive")
-    written = archive.archive_batches(L.read_landed(spark, tables_dir), path).collect()
-    back = archive.read_archive(spark, path)
-    source = L.read_landed(spark, tables_dir).dropDuplicates(["batch_id", "record_pos"])
-    assert back.count() == source.count() == sum(r.records for r in written)
-    ordered = source.select(
-        "batch_name", F.row_number().over(
-            __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("batch_name").orderBy("record_pos")
-        ).alias("i"), "payload",
-    )
-    got = back.select("batch_name", (F.col("record_pos") + 1).alias("i"), F.col("payload").alias("got"))
-    joined = ordered.join(got, ["batch_name", "i"], "full")
-
-    def canonical(c):
-        return F.coalesce(F.to_json(F.try_parse_json(c)), c)
-
-    # a payload that is itself a JSON string reads back as its string value,
-    # the same form a malformed payload takes in the archive
-    string_kind = F.ltrim(F.col("payload")).startswith('"') & F.try_parse_json("payload").isNotNull()
-    differs = ~canonical(F.col("payload")).eqNullSafe(canonical(F.col("got")))
-    assert joined.where(differs & ~string_kind).count() == 0
-    # the files hold every payload text exactly as it landed
-    files = spark.read.text(path, wholetext=True).select("batch_name", F.col("value").alias("file"))
-    kept = source.join(files, "batch_name").where(
-        F.try_parse_json("payload").isNotNull() & ~F.col("file").contains(F.col("payload"))
-    )
-    assert kept.count() == 0
+    written = archive.archive_batches(landed(spark, *batches), path).collect()
+    assert sorted((r.batch_id, r.records) for r in written) == [(1, 8), (2, 1)]
+    archive.archive_batches(landed(spark, [], ["[]"]), path)
+    found = {(r.batch_name, r.record_pos): r.payload for r in archive.read_archive(spark, path).collect()}
+    assert found == {("batch1", i): p for i, p in enumerate(batches[0])} | {("batch2", 0): "[]"}
+    whole = spark.read.text(path, wholetext=True).select(F.try_parse_json("value").isNotNull()).collect()
+    assert [r[0] for r in whole] == [True, True], "each file is one JSON array"
