@@ -1,10 +1,11 @@
-"""Whole cases for review, and the groups of drugs that are taken together."""
+"""Whole cases for review, and groups of drugs, reports and reaction terms that belong together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewise.schemas import SUSPECT
 from casewise.session import reliable_checkpoint
 from casewise.sources.store import CaseTables
 
@@ -78,3 +79,59 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
         groups = moved.drop("before")
         if moved.where("component <> before").isEmpty():
             return groups
+
+
+def near_duplicate_cases(tables: CaseTables) -> DataFrame:
+    """Reports under different ids that describe the same case.
+
+    Reports belong together when patient age and sex, the set of suspect drugs and
+    the set of reactions agree, whoever sent them and whenever; upper and lower
+    case do not matter. Reports that lack one of these say too little and are left
+    out. One row per report of a group: ``case_group`` (its smallest id),
+    ``safety_report_id``, ``receipt_date`` and the ``reports`` in the group.
+    """
+
+    def named(rows: DataFrame, column: str, name: str) -> DataFrame:
+        present = rows.where(F.trim(column) != "")
+        return present.groupBy("safety_report_id").agg(F.array_sort(F.collect_set(F.lower(F.trim(column)))).alias(name))
+
+    case = ["age_years", "sex", "suspects", "terms"]
+    cases = (
+        tables.reports.select("safety_report_id", "receipt_date")
+        .join(tables.patients.select("safety_report_id", "age_years", "sex").dropna(), "safety_report_id")
+        .join(named(tables.drugs.where(F.col("drug_role") == SUSPECT), "generic_name", "suspects"), "safety_report_id")
+        .join(named(tables.reactions, "reaction_term", "terms"), "safety_report_id")
+        .select("safety_report_id", "receipt_date", F.sha2(F.to_json(F.struct(*case)), 256).alias("case"))
+    )
+    groups = cases.groupBy("case").agg(
+        F.min("safety_report_id").alias("case_group"), F.count(F.lit(1)).alias("reports")).where("reports > 1")
+    return cases.join(groups, "case").select("case_group", "safety_report_id", "receipt_date", "reports")
+
+
+#: Words that do not tell one clinical concept from another.
+FILLERS = ["a", "an", "and", "in", "nos", "of", "the", "to", "with"]
+
+
+def concept_key(term: Column) -> Column:
+    """What spellings of one concept share: its words in alphabetical order, without
+    fillers and plural endings, with ``ae`` and ``oe`` written as ``e``."""
+    words = F.split(F.regexp_replace(F.lower(term), r"[^\p{L}\p{N}]+", " "), " ")
+    kept = F.filter(words, lambda w: (w != "") & ~w.isin(FILLERS))
+    plain = F.transform(kept, lambda w: F.regexp_replace(
+        F.regexp_replace(F.regexp_replace(w, "[ao]e", "e"), "ies$", "y"), "(?<=[^siu])s$", ""))
+    return F.array_join(F.array_sort(F.array_distinct(plain)), " ")
+
+
+def reaction_term_clusters(tables: CaseTables) -> DataFrame:
+    """Reaction terms grouped into concepts by :func:`concept_key`.
+
+    One row per term: ``concept`` (the most frequent term of the group, ties to the
+    smaller one), ``reaction_term`` and its number of ``reactions``. Terms without
+    any letter or digit stay alone.
+    """
+    terms = tables.reactions.where(F.col("reaction_term").isNotNull()).groupBy("reaction_term").agg(
+        F.count(F.lit(1)).alias("reactions"))
+    key = F.coalesce(F.nullif(concept_key(F.col("reaction_term")), F.lit("")), F.col("reaction_term"))
+    keyed = terms.withColumn("key", key)
+    names = keyed.groupBy("key").agg(F.min(F.struct(-F.col("reactions"), "reaction_term")).alias("first"))
+    return keyed.join(names, "key").select(F.col("first.reaction_term").alias("concept"), "reaction_term", "reactions")

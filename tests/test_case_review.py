@@ -1,12 +1,18 @@
-"""Case listings and co-medication groups on a few made-up cases."""
+"""Case reviews on a few made-up cases, and risk scores on stored ones."""
 
 from __future__ import annotations
 
+import datetime
+import json
+from dataclasses import replace
+from decimal import Decimal
+
 import pytest
 
 from casewise import schemas
-from casewise.operators import case_review
-from casewise.sources.store import CaseTables
+from casewise.operators import case_review, risk
+from casewise.plans import reviews
+from casewise.sources.store import CaseTables, read_case_tables
 
 
 def table(spark, name: str, rows: list[dict]):
@@ -58,3 +64,68 @@ def test_long_chains_are_one_component(spark):
     nodes = spark.range(n).toDF("node")
     links = spark.range(n - 1).selectExpr("id AS a", "id + 1 AS b")
     assert {r.component for r in case_review.connected(nodes, links).collect()} == {0}
+
+
+def test_same_case_under_two_ids(spark):
+    def child(report, seq, column, value, **more):
+        return {"safety_report_id": report, column: value, ("drug_seq" if column == "generic_name" else "reaction_seq"): seq, **more}
+
+    ids = ["a", "b", "c", "d", "e"]
+    tables = CaseTables(
+        reports=table(spark, "case_reports", [{"safety_report_id": r} for r in ids]),
+        patients=table(spark, "case_patients", [
+            {"safety_report_id": r, "age_years": Decimal(41 if r != "c" else 42), "sex": None if r in "de" else "male"} for r in ids]),
+        drugs=table(spark, "case_drugs", [child(r, 0, "generic_name", n, drug_role="1") for r, n in zip(ids, ["X", "x ", "x", "x", "x"])]),
+        reactions=table(spark, "case_reactions", [child(r, i, "reaction_term", t) for r in ids for i, t in enumerate(["Pain", "Rash"])]),
+    )
+    assert sorted(tuple(r) for r in case_review.near_duplicate_cases(tables).collect()) == [("a", "a", None, 2), ("a", "b", None, 2)]
+
+
+def test_spellings_of_one_concept(spark):
+    terms = ["Oedema peripheral", "Peripheral edema", "peripheral edemas", "Peripheral edema", "Pruritus", "Abscess", "--", "", None]
+    tables = CaseTables(None, None, None, table(spark, "case_reactions", [
+        {"safety_report_id": "r", "reaction_seq": i, "reaction_term": t} for i, t in enumerate(terms)]))
+    found = {r.reaction_term: (r.concept, r.reactions) for r in case_review.reaction_term_clusters(tables).collect()}
+    assert found == {
+        "Oedema peripheral": ("Peripheral edema", 1), "Peripheral edema": ("Peripheral edema", 2),
+        "peripheral edemas": ("Peripheral edema", 1), "Pruritus": ("Pruritus", 1), "Abscess": ("Abscess", 1),
+        "--": ("--", 1), "": ("", 1)}
+
+
+def test_risk_scores_rank_held_out_reports(spark, small_dir):
+    tables = read_case_tables(spark, small_dir)
+    scored = risk.seriousness_risk(tables)
+    assert risk.held_out_auc(scored) >= 0.65
+    low, high, n = scored.selectExpr("min(score)", "max(score)", "count(score)").first()
+    assert 0 <= low <= high <= 1 and n == tables.reports.count()
+    unlabelled = replace(tables, reports=tables.reports.where("safety_report_id LIKE '%7'"))
+    assert {r.score for r in risk.seriousness_risk(unlabelled).collect()} == {0.5}, "held-out reports teach nothing"
+
+
+def test_follow_ups_replace_whole_reports(spark, tmp_path):
+    def record(name, date, *drugs):
+        listed = [{"medicinalproduct": d, "drugcharacterization": "1"} for d in drugs]
+        return json.dumps({"safetyreportid": name, "receiptdate": date, "patient": {"drug": listed}})
+
+    day = datetime.date(2024, 1, 5)
+    stored = CaseTables(
+        reports=table(spark, "case_reports", [
+            {"safety_report_id": r, "receipt_date": d} for r, d in (("old", day), ("same", day), ("undated", None), ("alone", day))]),
+        patients=table(spark, "case_patients", [{"safety_report_id": "old", "sex": "male"}]),
+        drugs=table(spark, "case_drugs", [{"safety_report_id": r, "drug_seq": i, "generic_name": "x"} for r in ("old", "same", "new") for i in range(3)]),
+        reactions=table(spark, "case_reactions", [{"safety_report_id": "old", "reaction_seq": 0}]),
+    )
+    payloads = [
+        record("old", "20240301", "a", "b"), record("old", "20240301", "c"), record("old", "20240201"),
+        record("same", "20240105", "a"), record("undated", "20200101"), record("new", None, "a"), "[]"]
+    landed = spark.createDataFrame(
+        [(1, "batch", "term", i, None, p) for i, p in enumerate(payloads)], schemas.LANDED_RECORDS.simpleString()[7:-1])
+    folder = str(tmp_path / "refreshed")
+    found = {tuple(r) for r in reviews.refresh_tables(stored, landed, folder).collect()}
+    assert found == {
+        ("old", "replaced", datetime.date(2024, 3, 1), 1, 0), ("same", "kept", day, 3, 0),
+        ("undated", "replaced", datetime.date(2020, 1, 1), 0, 0), ("new", "inserted", None, 1, 0)}
+    after = read_case_tables(spark, folder)
+    assert after.reports.count() == 5 and after.patients.where("safety_report_id = 'old'").first().sex != "male"
+    again = reviews.refresh_tables(after, landed, str(tmp_path / "again"))
+    assert {r.action for r in again.collect()} == {"kept"}

@@ -69,7 +69,7 @@ def test_streams_go_on_in_their_folder(spark, tmp_path):
             part.coalesce(1).write.mode("append").parquet(f"{root}/landed_records.parquet")
             resumed = sorted(job(spark, root, folder).collect())
         assert resumed == sorted(job(spark, root).collect())
-        assert 3 in resumed[0], "three different reports"
+        assert 3 in tuple(resumed[0]), "three different reports"
 
 
 def test_streamed_load_equals_batch_load(spark, small_dir):
