@@ -7,7 +7,8 @@ suspect rows are first reduced to a per-report weight ``w`` and child rows are
 summed by ``w`` (see :func:`casewise.operators.matching.suspect_weights`).
 
 Every per-drug job takes the catalog and returns a leading ``slug`` column, so
-one job serves all catalog drugs. Top-k lists are ranked with ``row_number``
+one job serves all catalog drugs. Where several jobs run together, the catalog is
+matched once and handed to each as ``matches`` or ``weights``. Top-k lists are ranked with ``row_number``
 over a per-slug window, which Spark plans with a partial group limit before the
 shuffle; ties are always broken by name so results are deterministic.
 """
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from casewise.functions.text import EM_DASH, pct_half_up, round_half_even, title_case, title_or_dash
 from casewise.operators.matching import (
     match_drug_rows,
-    matching_suspects,
     stored_only,
     suspect_weights,
 )
@@ -49,13 +49,14 @@ def _with_pct(df: DataFrame) -> DataFrame:
 
 
 def report_kpis(tables: CaseTables, catalog: DataFrame | None = None, roles: list[str] | None = None,
-                aliases: DataFrame | None = None) -> DataFrame:
+                aliases: DataFrame | None = None, matches: DataFrame | None = None) -> DataFrame:
     """Distinct reports, serious reports, deaths and percent serious.
 
     One row per catalog slug counting the stored reports with a matching drug
     row (any role unless ``roles`` is given), plus a row with slug NULL over
     reports with any drug row. A slug with no match gives 0, 0, 0, NULL.
-    ``aliases`` (slug, ordinal, _alias) matches each slug by several texts.
+    ``aliases`` (slug, ordinal, _alias) matches each slug by several texts;
+    ``matches`` (safety_report_id, slug) are the matches where already known.
     """
     drugs = tables.drugs.select("safety_report_id", "generic_name", "medicinal_product", "drug_role")
     if roles is not None:
@@ -71,9 +72,10 @@ def report_kpis(tables: CaseTables, catalog: DataFrame | None = None, roles: lis
         return overall.select("slug", *KPI_COLUMNS)
 
     # join first, then de-duplicate (id, slug): the join's partitioning on id is reused
+    if matches is None:
+        matches = match_drug_rows(drugs, aliases, "_alias") if aliases is not None else match_drug_rows(drugs, catalog)
     pairs = (
-        (match_drug_rows(drugs, aliases, "_alias") if aliases is not None else match_drug_rows(drugs, catalog))
-        .select("safety_report_id", "slug")
+        matches.select("safety_report_id", "slug")
         .join(reports, "safety_report_id")
         .dropDuplicates(["safety_report_id", "slug"])
     )
@@ -107,10 +109,10 @@ def report_counts_by_drug(tables: CaseTables) -> DataFrame:
 
 
 def top_reactions(tables: CaseTables, catalog: DataFrame, limit: int = 15,
-                  distinct_reports: bool = False) -> DataFrame:
+                  distinct_reports: bool = False, weights: DataFrame | None = None) -> DataFrame:
     """Per slug, the ``limit`` reaction terms with most (reaction row, matching
     suspect row) pairs; with ``distinct_reports`` the count is of distinct reports."""
-    weights = suspect_weights(tables.drugs, tables.reports, catalog)
+    weights = suspect_weights(tables.drugs, tables.reports, catalog) if weights is None else weights
     reactions = tables.reactions.where(F.col("reaction_term").isNotNull()).select("safety_report_id", "reaction_term")
     joined = weights.join(reactions, "safety_report_id")
     if distinct_reports:
@@ -122,21 +124,21 @@ def top_reactions(tables: CaseTables, catalog: DataFrame, limit: int = 15,
     )
 
 
-def quarterly_trend(tables: CaseTables, catalog: DataFrame) -> DataFrame:
+def quarterly_trend(tables: CaseTables, catalog: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Matching suspect rows per slug and calendar quarter of receipt date."""
-    rows = matching_suspects(
-        tables.drugs.select("safety_report_id", "generic_name", "medicinal_product", "drug_role"), catalog
-    ).select("safety_report_id", "slug")
+    weights = suspect_weights(tables.drugs, tables.reports, catalog) if weights is None else weights
     dated = tables.reports.where(F.col("receipt_date").isNotNull()).select(
         "safety_report_id", F.trunc("receipt_date", "quarter").alias("quarter")
     )
-    return rows.join(dated, "safety_report_id").groupBy("slug", "quarter").agg(F.count(F.lit(1)).alias("n"))
+    return weights.join(dated, "safety_report_id").groupBy("slug", "quarter").agg(F.sum("w").alias("n"))
 
 
-def co_medications(tables: CaseTables, catalog: DataFrame, limit: int = 12) -> DataFrame:
+def co_medications(tables: CaseTables, catalog: DataFrame, limit: int = 12,
+                   weights: DataFrame | None = None) -> DataFrame:
     """Per slug, the ``limit`` concomitant generic names in most reports where
     the slug's drug is a suspect. The drug itself is not excluded."""
-    suspect_reports = suspect_weights(tables.drugs, tables.reports, catalog).select("safety_report_id", "slug")
+    weights = suspect_weights(tables.drugs, tables.reports, catalog) if weights is None else weights
+    suspect_reports = weights.select("safety_report_id", "slug")
     concomitant = (
         tables.drugs.where((F.col("drug_role") == CONCOMITANT) & F.col("generic_name").isNotNull())
         .select("safety_report_id", F.col("generic_name").alias("co_drug"))
@@ -152,13 +154,14 @@ def co_medications(tables: CaseTables, catalog: DataFrame, limit: int = 12) -> D
     )
 
 
-def sex_distribution(tables: CaseTables, catalog: DataFrame, merge_unknown: bool = False) -> DataFrame:
+def sex_distribution(tables: CaseTables, catalog: DataFrame, merge_unknown: bool = False,
+                     weights: DataFrame | None = None) -> DataFrame:
     """Matching suspect rows per slug and stored patient sex.
 
     Grouping is on the stored value, so NULL and ``unknown`` are two groups
     that both read ``unknown`` unless ``merge_unknown`` joins them.
     """
-    weights = suspect_weights(tables.drugs, tables.reports, catalog)
+    weights = suspect_weights(tables.drugs, tables.reports, catalog) if weights is None else weights
     patients = tables.patients.select("safety_report_id", "sex")
     if merge_unknown:
         patients = patients.withColumn("sex", F.coalesce(F.col("sex"), F.lit("unknown")))
@@ -196,11 +199,12 @@ def reaction_heatmap(tables: CaseTables, top: int = 10) -> DataFrame:
     )
 
 
-def drug_summary(tables: CaseTables, catalog: DataFrame) -> DataFrame:
+def drug_summary(tables: CaseTables, catalog: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """One display row per catalog drug: name and class from the label, reports,
     percent serious, deaths and the title-cased top reaction (em dash if none)."""
-    kpis = report_kpis(tables, catalog).where(F.col("slug").isNotNull())
-    top1 = top_reactions(tables, catalog, limit=1).select("slug", F.col("reaction_term").alias("_top"))
+    kpis = report_kpis(tables, catalog, matches=matches).where(F.col("slug").isNotNull())
+    weights = matches.where("w > 0") if matches is not None else None
+    top1 = top_reactions(tables, catalog, limit=1, weights=weights).select("slug", F.col("reaction_term").alias("_top"))
     label = F.col("label")
     has_paren = F.instr(label, "(") > 0
     before = F.substring_index(label, "(", 1)

@@ -55,6 +55,15 @@ def stored_only(df: DataFrame, reports: DataFrame) -> DataFrame:
     return df.join(reports.select("safety_report_id"), "safety_report_id", "left_semi")
 
 
+def report_matches(drugs: DataFrame, reports: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(safety_report_id, slug, w) of stored reports with a matching row in any role;
+    w is the number of matching suspect rows. Jobs that need several figures of
+    the same catalog take them all from this one match."""
+    rows = match_drug_rows(drugs.select("safety_report_id", "generic_name", "medicinal_product", "drug_role"), catalog)
+    return stored_only(rows, reports).groupBy("safety_report_id", "slug").agg(
+        F.count_if(F.col("drug_role") == SUSPECT).alias("w"))
+
+
 def suspect_weights(drugs: DataFrame, reports: DataFrame, catalog: DataFrame) -> DataFrame:
     """(safety_report_id, slug, w): w is the number of matching suspect rows of the
     report. Summing ``w`` over a join with a child table gives the same count as

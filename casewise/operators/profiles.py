@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewise.operators import analytics as A
+from casewise.operators.matching import report_matches
+from casewise.session import reliable_checkpoint
 from casewise.sources.store import CaseTables
 
 
@@ -34,11 +36,13 @@ def _empty_if_null(name: str, element: str) -> F.Column:
 
 def drug_profiles(tables: CaseTables, catalog: DataFrame) -> DataFrame:
     """One row per catalog slug: kpis, top_reactions, trend, comeds, sexes."""
-    kpis = A.report_kpis(tables, catalog).where(F.col("slug").isNotNull()).select("slug", kpi_struct().alias("kpis"))
-    tops = _gathered(A.top_reactions(tables, catalog), ["rank"], ["reaction_term", "n"], "top_reactions")
-    trend = _gathered(A.quarterly_trend(tables, catalog), ["quarter"], ["quarter", "n"], "trend")
-    comeds = _gathered(A.co_medications(tables, catalog), ["rank"], ["co_drug", "co_occurrences"], "comeds")
-    sexes = _gathered(A.sex_distribution(tables, catalog), ["sex", "n"], ["sex", "n"], "sexes")
+    matches = reliable_checkpoint(report_matches(tables.drugs, tables.reports, catalog))
+    weights = matches.where("w > 0")
+    kpis = A.report_kpis(tables, catalog, matches=matches).where(F.col("slug").isNotNull()).select("slug", kpi_struct().alias("kpis"))
+    tops = _gathered(A.top_reactions(tables, catalog, weights=weights), ["rank"], ["reaction_term", "n"], "top_reactions")
+    trend = _gathered(A.quarterly_trend(tables, catalog, weights=weights), ["quarter"], ["quarter", "n"], "trend")
+    comeds = _gathered(A.co_medications(tables, catalog, weights=weights), ["rank"], ["co_drug", "co_occurrences"], "comeds")
+    sexes = _gathered(A.sex_distribution(tables, catalog, weights=weights), ["sex", "n"], ["sex", "n"], "sexes")
     return (
         catalog.select("slug")
         .join(kpis, "slug", "left")
@@ -65,7 +69,9 @@ def _one_array(df: DataFrame, order: str, fields: list[str], name: str) -> DataF
 def overview(tables: CaseTables, catalog: DataFrame) -> DataFrame:
     """The overview bundle as exactly one row of structs and arrays."""
     kpis = A.report_kpis(tables).select(kpi_struct().alias("kpis"))
-    summary_df = A.drug_summary(tables, catalog)
+    # the summary feeds two parts of the bundle: at most one row per catalog drug
+    matches = reliable_checkpoint(report_matches(tables.drugs, tables.reports, catalog))
+    summary_df = reliable_checkpoint(A.drug_summary(tables, catalog, matches))
     summary = _one_array(summary_df, "ordinal", summary_df.columns, "summary")
     top = A.top_drugs(summary_df)
     top_drugs = _one_array(top, "rank", top.columns, "top_drugs")

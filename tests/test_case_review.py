@@ -13,16 +13,7 @@ from casewise import schemas
 from casewise.operators import case_review, risk
 from casewise.plans import reviews
 from casewise.sources.store import CaseTables, read_case_tables
-
-
-def table(spark, name: str, rows: list[dict]):
-    schema = schemas.TABLE_SCHEMAS[name]
-    made = spark.createDataFrame([], schema)
-    if not rows:
-        return made
-    columns = {c: schema[c].dataType.simpleString() for c in rows[0]}
-    given = spark.createDataFrame([tuple(r.values()) for r in rows], ", ".join(f"{c} {t}" for c, t in columns.items()))
-    return made.unionByName(given, allowMissingColumns=True)
+from made_up import table
 
 
 @pytest.fixture(scope="module")
