@@ -8,6 +8,8 @@ A pattern is as sure for a kind as its instances are on average, and an
 identifier without a known form is as sure as its best pattern; a few rounds
 carry the scores through the graph. Patterns that are sure and well supported
 then find identifiers in all texts that their form alone does not give away.
+The patterns are a table. Those with the most instances are known to every task;
+if there are more, what stands after other words is joined to the table.
 """
 
 from __future__ import annotations
@@ -27,11 +29,11 @@ from casewise.session import reliable_checkpoint
 
 KINDS = ["email", "ip", "card", "phone"]
 ROUNDS = 3
-#: A pattern needs this confidence, this many different instances, and this
-#: share of all links of known identifiers, which bounds how many there can be.
+#: A pattern needs this confidence and this many different instances.
 MIN_CONFIDENCE = 0.8
 MIN_INSTANCES = 5
-MIN_SHARE = 1e-4
+#: So many patterns at most are known to every task.
+SHARED_PATTERNS = 20_000
 
 _LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -43,6 +45,8 @@ _IDENTIFIER = re.compile(r"(?<![^\s\"'=:<>\[\](){},;])[^\s\"'=:<>\[\](){},;0-9]{
 _CONTEXT_WORD = re.compile(r"[^\s\"']+")
 _CONTEXT_CHARS = 60
 
+_FINDS = "array<struct<start:bigint,kind:int,end:bigint,by_form:boolean>>"
+
 Span = tuple[int, int, int]  # start, position in KINDS, end
 
 
@@ -96,6 +100,10 @@ def _other_identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int]
             yield start, end
 
 
+def _text_id(text: str) -> bytes:
+    return xxhash.xxh3_128_digest(text.encode())
+
+
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(pattern, instance, kind) of each identifier; kind is -1 if its form is unknown."""
     for part in W.slices(batches, "text"):
@@ -114,15 +122,11 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["pattern", "instance", "kind"])
 
 
-def learn_patterns(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> dict[str, int]:
-    """Patterns that announce personal data, each with its kind's position in :data:`KINDS`.
-
-    There are at most ``1 / MIN_SHARE`` of them for each kind."""
+def learn_patterns(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> DataFrame:
+    """(pattern, kind, n) of the patterns that announce personal data, with the
+    kind's position in :data:`KINDS` and the number of instances."""
     links = reliable_checkpoint(
         docs.select(F.col(text).alias("text")).mapInArrow(_links, "pattern string, instance long, kind int").distinct())
-    seeds = links.where("kind >= 0").count()
-    if not seeds:
-        return {}
     scores = [f"s{k}" for k in range(len(KINDS))]
     scored = links.select("*", *[(F.col("kind") == k).cast("double").alias(s) for k, s in enumerate(scores)])
     sure = [f"c{k}" for k in range(len(KINDS))]
@@ -141,24 +145,25 @@ def learn_patterns(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) ->
                    .when(F.col(f"m{k}") >= 0.5, F.col(f"m{k}")).otherwise(0.0).alias(s) for k, s in enumerate(scores)]))
     best = F.greatest(*[F.struct(F.avg(s).alias("sure"), F.count_if(F.col("kind") == k).alias("seeds"),
                                  F.lit(k).alias("k")) for k, s in enumerate(scores)])
-    rows = (
+    return reliable_checkpoint(
         scored.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"), best.alias("best"))
-        .where((F.col("n") >= MIN_INSTANCES) & (F.col("best.sure") >= MIN_CONFIDENCE)
-               & (F.col("best.seeds") >= F.lit(seeds * MIN_SHARE)) & (F.col("best.seeds") > 0))
-        .select("pattern", "best.k").collect())
-    return {r[0]: r[1] for r in rows}
+        .where((F.col("n") >= MIN_INSTANCES) & (F.col("best.sure") >= MIN_CONFIDENCE) & (F.col("best.seeds") > 0))
+        .select("pattern", F.col("best.k").alias("kind"), "n"))
 
 
-def _finder(docs: DataFrame, text: str, rounds: int):
-    """What finds the personal data of batches of ``docs``, as a last column ``personal_data``."""
-    patterns = docs.sparkSession.sparkContext.broadcast(learn_patterns(docs, text, rounds))
-    kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_form", pa.bool_())])
+def _with_finds(rows: DataFrame, rounds: int) -> DataFrame:
+    """``rows`` of ``doc`` and ``text`` with ``finds``: start, position in
+    :data:`KINDS`, end and ``by_form`` of each, in this order."""
+    patterns = learn_patterns(rows, "text", rounds)
+    most = patterns.orderBy(F.desc("n"), "pattern").limit(SHARED_PATTERNS).collect()
+    shared = rows.sparkSession.sparkContext.broadcast({r.pattern: r.kind for r in most})
+    find = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("by_form", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        announced = patterns.value
-        for part in W.slices(batches, text):
-            out = []
-            for value in part.column(part.schema.names.index(text)).to_pylist():
+        announced = shared.value
+        for part in W.slices(batches, "text"):
+            out, ids = [], []
+            for value in part.column(1).to_pylist():
                 known = spans_by_form(value) if value else []
                 finds = [(*x, True) for x in known]
                 if value and announced:
@@ -166,11 +171,38 @@ def _finder(docs: DataFrame, text: str, rounds: int):
                         k = announced.get(_context(value, a))
                         if k is not None:
                             finds.append((a, k, b, False))
-                out.append([(KINDS[k], a, b, form) for a, k, b, form in sorted(finds)])
-            rows = pa.array([[dict(zip(("kind", "start", "end", "by_form"), x, strict=True)) for x in r] for r in out], pa.list_(kind))
-            yield pa.RecordBatch.from_arrays([*part.columns, rows], names=[*part.schema.names, "personal_data"])
+                out.append([dict(zip(("start", "kind", "end", "by_form"), x, strict=True)) for x in sorted(finds)])
+                ids.append(_text_id(value or ""))
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(out, pa.list_(find)), pa.array(ids, pa.binary())], names=["doc", "text", "finds", "text_id"])
 
-    return run
+    schema = rows.select("*", F.lit(None).cast(_FINDS).alias("finds"), F.lit(None).cast("binary").alias("text_id")).schema
+    found = rows.mapInArrow(run, schema)
+    if len(most) < SHARED_PATTERNS or patterns.count() == len(most):
+        return found.drop("text_id")
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        announced = shared.value
+        for part in W.slices(batches, "text"):
+            out = []
+            for value in part.column(0).to_pylist():
+                if value:
+                    text_id = _text_id(value)
+                    for a, b in _other_identifiers(value, spans_by_form(value)):
+                        if (pattern := _context(value, a)) and pattern not in announced:
+                            out.append({"pattern": pattern, "text_id": text_id, "start": a, "end": b})
+            yield pa.RecordBatch.from_pylist(out, pa.schema(
+                [("pattern", pa.string()), ("text_id", pa.binary()), ("start", pa.int64()), ("end", pa.int64())]))
+
+    open_ones = rows.select("text").mapInArrow(others, "pattern string, text_id binary, start long, end long").distinct()
+    asked = reliable_checkpoint(open_ones.unionByName(patterns.select("pattern", "kind"), allowMissingColumns=True))
+    more = (
+        with_group_values(asked, ["pattern"], {"announced": ("max", F.col("kind"))}, F.struct("text_id", "start"))
+        .where(F.col("text_id").isNotNull() & F.col("announced").isNotNull())
+        .groupBy("text_id").agg(F.collect_list(
+            F.struct("start", F.col("announced").alias("kind"), "end", F.lit(False).alias("by_form"))).alias("more")))
+    return found.join(more, "text_id", "left").select(
+        "doc", "text", F.array_sort(F.concat("finds", F.coalesce("more", F.array().cast(_FINDS)))).alias("finds"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> DataFrame:
@@ -181,16 +213,16 @@ def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = ROUNDS
     find by form. A missing text has none. A column of that name is replaced.
     """
     kept = docs.drop("personal_data")
-    schema = kept.select("*", F.lit(None).cast(
-        "array<struct<kind:string,start:bigint,end:bigint,by_form:boolean>>").alias("personal_data")).schema
-    return kept.mapInArrow(_finder(kept, text, rounds), schema)
+    kinds = F.array(*map(F.lit, KINDS))
+    return _with_finds(packed(kept, text), rounds).select(*columns_of(kept, text), F.transform("finds", lambda x: F.struct(
+        F.get(kinds, x.kind).alias("kind"), x.start.alias("start"), x.end.alias("end"), x.by_form.alias("by_form"))).alias("personal_data"))
 
 
 def _redacted(text: str, finds: list[dict]) -> str:
     kept, done = [], 0
     for x in finds:
         if x["start"] >= done:
-            kept += [text[done : x["start"]], f"[{x['kind'].upper()}]"]
+            kept += [text[done : x["start"]], f"[{KINDS[x['kind']].upper()}]"]
         done = max(done, x["end"])
     return "".join([*kept, text[done:]])
 
@@ -198,10 +230,9 @@ def _redacted(text: str, finds: list[dict]) -> str:
 def redact(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> DataFrame:
     """``docs`` with each piece of personal data replaced by its kind, as in ``[EMAIL]``."""
     rows = packed(docs, text)
-    find = _finder(rows, "text", rounds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in find(batches):
+        for part in W.slices(batches, "text"):
             doc, texts, finds = part.columns
             finds = finds.to_pylist()
             if any(finds):
@@ -209,4 +240,4 @@ def redact(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> DataFra
                 texts = pa.array(values, texts.type)
             yield pa.RecordBatch.from_arrays([doc, texts], names=["doc", "text"])
 
-    return rows.mapInArrow(run, rows.schema).select(*columns_of(docs, text))
+    return _with_finds(rows, rounds).mapInArrow(run, rows.schema).select(*columns_of(docs, text))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from casewise.llm import personal_data
 
 FORMS = {
@@ -55,7 +57,7 @@ def made_up_texts() -> list[tuple[int | None, str | None]]:
 
 def test_context_finds_numbers_of_unknown_form(spark):
     docs = spark.createDataFrame(made_up_texts(), "doc_id long, text string")
-    assert personal_data.learn_patterns(docs) == {"me at": personal_data.KINDS.index("phone")}
+    assert {r.pattern: r.kind for r in personal_data.learn_patterns(docs).collect()} == {"me at": personal_data.KINDS.index("phone")}
     found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
     new = found[100].personal_data
     assert [(x.kind, found[100].text[x.start : x.end], x.by_form) for x in new] == [("phone", "030/5512345", False)]
@@ -71,3 +73,17 @@ def test_redaction_puts_the_kind_in_its_place(spark):
     assert texts[100] == "Ask first, then call me at [PHONE] if you must."
     assert texts[101] == "The year was 2024-05-06, as of build 10012345."
     assert texts[None] == "write to [EMAIL]" and texts[102] is None and texts[103] == ""
+
+
+@pytest.mark.parametrize("shared", [personal_data.SHARED_PATTERNS, 1])
+def test_a_sure_pattern_counts_in_a_corpus_of_any_size(spark, monkeypatch, shared):
+    monkeypatch.setattr(personal_data, "SHARED_PATTERNS", shared)
+    # addresses and numbers are made up for the test; one pattern has nearly all of them
+    docs = spark.range(70_000).selectExpr("id doc_id", "concat('mail goes to u', id, '@example.org') text").unionByName(
+        spark.createDataFrame([*made_up_texts()[:6], (-1, "Just call me at 030/5512345 now."), (-1, "Just call me at 030/5512345 now."),
+                               (-2, "all mail goes to box-12345, or call me at 030/5512345")], "doc_id long, text string"))
+    found = personal_data.find_personal_data(docs).where("doc_id < 0").collect()
+    assert sorted((r.doc_id, [(x.kind, r.text[x.start : x.end]) for x in r.personal_data]) for r in found) == [
+        (-2, [("email", "box-12345"), ("phone", "030/5512345")]), *[(-1, [("phone", "030/5512345")])] * 2]
+    redacted = personal_data.redact(docs).where("doc_id = -1").collect()
+    assert [r.text for r in redacted] == ["Just call me at [PHONE] now."] * 2
