@@ -40,10 +40,22 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: What may be an identifier: a run with a digit, free of space, quotes, brackets and key signs.
-_IDENTIFIER = re.compile(r"(?<![^\s\"'=:<>\[\](){},;])[^\s\"'=:<>\[\](){},;0-9]{0,64}[0-9][^\s\"'=:<>\[\](){},;]{0,128}")
+#: What may be an identifier: a run with a digit, free of space, quotes, brackets and key signs,
+#: or digits in brackets; and the digit groups that follow after spaces, hyphens and brackets.
+_GROUP = r"[0-9]+(?:[x./-]+[0-9]+)*"
+_IDENTIFIER = re.compile(
+    r"(?<![^\s\"'=:<>\[\](){},;])"
+    r"(?:\+?\(\+?[0-9]+\)|[^\s\"'=:<>\[\](){},;0-9]{0,64}[0-9][^\s\"'=:<>\[\](){},;]{0,128})"
+    rf"(?:(?<=[0-9)/-])(?:[ -]*\({_GROUP}\)|[ -]+{_GROUP}(?!\w))|(?<=\)){_GROUP}(?!\w))*")
+#: What may be an e-mail name, digits or not: words joined by a sign that such names use.
+_NAME_SIGN = re.compile(r"(?<=\w)[@.+%](?=\w)|(?<=[^\W_])_(?=[^\W_])")
+_NAME = re.compile(r"[\w.%+@-]+")
+_ABBREVIATION = re.compile(r"\w(?:\.\w)+")
 _CONTEXT_WORD = re.compile(r"[^\s\"']+")
 _CONTEXT_CHARS = 60
+_BEFORE_NAME = frozenset("\"'=:<>[](){},;")
+#: Kinds of identifiers without a known form: any, or e-mail only.
+ANY, NAME = -1, -2
 
 _FINDS = "array<struct<start:bigint,kind:int,end:bigint,by_form:boolean>>"
 
@@ -87,17 +99,47 @@ def _context(text: str, at: int) -> str:
     return re.sub(r"[0-9]+", "0", " ".join(_CONTEXT_WORD.findall(before)[-2:]).lower())
 
 
-def _other_identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Runs that may be identifiers, have at least four digits and overlap nothing known."""
-    i = 0
-    by_start = sorted((a, b) for a, _, b in known)
-    for m in _IDENTIFIER.finditer(text):
-        value = m[0].rstrip(".!?-/")
-        start, end = m.start(), m.start() + len(value)
-        while i < len(by_start) and by_start[i][1] <= start:
+def _other_identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int, int]]:
+    """(start, kind, end) of what may be an identifier and overlaps nothing known.
+
+    The kind is ``ANY`` with at least four digits and ``NAME`` for what can only be an e-mail name."""
+    taken: list[tuple[int, int]] = []
+    for a, _, b in known:  # by start
+        if taken and a < taken[-1][1]:
+            taken[-1] = taken[-1][0], max(b, taken[-1][1])
+        else:
+            taken.append((a, b))
+    numbers: list[tuple[int, int]] = []
+    i = at = 0
+    while m := _IDENTIFIER.search(text, at):
+        start, at = m.span()
+        while i < len(taken) and taken[i][1] <= start:
             i += 1
-        if sum("0" <= c <= "9" for c in value) >= 4 and not any(a < end and start < b for a, b in by_start[i : i + 8]):
-            yield start, end
+        end = at
+        if i < len(taken) and taken[i][0] < end:
+            end, at = taken[i]
+            if end <= start or text[end - 1] not in " (":  # what is known is part of the same run
+                continue
+        value = text[start:end].rstrip(" (.!?-/")
+        if sum("0" <= c <= "9" for c in value) >= 4:
+            numbers.append((start, start + len(value)))
+            yield start, ANY, start + len(value)
+    taken = sorted(taken + numbers)
+    i = done = 0
+    for m in _NAME_SIGN.finditer(text):
+        if m.start() < done:
+            continue
+        start = m.start()
+        while start > done and (text[start - 1].isalnum() or text[start - 1] in "_.%+-@"):
+            start -= 1
+        done = _NAME.match(text, m.start()).end()
+        value = text[start:done].rstrip(".%+@-")
+        end = start + len(value)
+        while i < len(taken) and taken[i][1] <= start:
+            i += 1
+        if ((i == len(taken) or taken[i][0] >= end) and any(map(str.isalpha, value)) and not _ABBREVIATION.fullmatch(value)
+                and (not start or text[start - 1] in _BEFORE_NAME or text[start - 1].isspace()) and text[done : done + 1] != "/"):
+            yield start, NAME, end
 
 
 def _text_id(text: str) -> bytes:
@@ -105,13 +147,13 @@ def _text_id(text: str) -> bytes:
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(pattern, instance, kind) of each identifier; kind is -1 if its form is unknown."""
+    """(pattern, instance, kind) of each identifier; kind is ``ANY`` or ``NAME`` if its form is unknown."""
     for part in W.slices(batches, "text"):
         rows = set()
         for text in part.column(0).to_pylist():
             if text:
                 known = spans_by_form(text)
-                for start, kind, end in [*known, *((a, -1, b) for a, b in _other_identifiers(text, known))]:
+                for start, kind, end in [*known, *_other_identifiers(text, known)]:
                     if pattern := _context(text, start):
                         value = text[start:end].lower().encode()
                         rows.add((pattern, xxhash.xxh64_intdigest(value) - (1 << 63), kind))
@@ -130,24 +172,30 @@ def learn_patterns(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) ->
     scores = [f"s{k}" for k in range(len(KINDS))]
     scored = links.select("*", *[(F.col("kind") == k).cast("double").alias(s) for k, s in enumerate(scores)])
     sure = [f"c{k}" for k in range(len(KINDS))]
+    # what can only be an e-mail name says nothing about other kinds
+    email, named = KINDS.index("email"), F.col("kind") == NAME
+    size = [F.col("n") if k == email else F.col("n") - F.col("names") for k in range(len(KINDS))]
     for _ in range(rounds):
         by_pattern = with_group_values(
-            scored, ["pattern"], {"n": ("sum", F.lit(1)), **{f"t{k}": ("sum", F.col(s)) for k, s in enumerate(scores)}},
+            scored, ["pattern"], {"n": ("sum", F.lit(1)), "names": ("sum", named.cast("int")), **{f"t{k}": ("sum", F.col(s)) for k, s in enumerate(scores)}},
             F.col("instance")
-        ).select("pattern", "instance", "kind", "n",
-                 *[F.when(F.col("n") >= MIN_INSTANCES, F.col(f"t{k}") / F.col("n")).otherwise(0.0).alias(c)
+        ).select("pattern", "instance", "kind",
+                 *[F.when(size[k] >= MIN_INSTANCES, F.col(f"t{k}") / size[k]).otherwise(0.0).alias(c)
                    for k, c in enumerate(sure)])
         confident = reliable_checkpoint(by_pattern)
         scored = reliable_checkpoint(with_group_values(
             confident, ["instance"], {f"m{k}": ("max", F.col(c)) for k, c in enumerate(sure)}, F.col("pattern")
         ).select("pattern", "instance", "kind",
                  *[F.when(F.col("kind") >= 0, (F.col("kind") == k).cast("double"))
-                   .when(F.col(f"m{k}") >= 0.5, F.col(f"m{k}")).otherwise(0.0).alias(s) for k, s in enumerate(scores)]))
-    best = F.greatest(*[F.struct(F.avg(s).alias("sure"), F.count_if(F.col("kind") == k).alias("seeds"),
-                                 F.lit(k).alias("k")) for k, s in enumerate(scores)])
+                   .when((F.col(f"m{k}") >= 0.5) & (F.lit(k == email) | ~named), F.col(f"m{k}")).otherwise(0.0).alias(s) for k, s in enumerate(scores)]))
+    best = F.greatest(*[
+        F.struct(F.when(size[k] >= MIN_INSTANCES, F.col(f"t{k}") / size[k]).alias("sure"), F.col(f"seeds{k}").alias("seeds"),
+                 F.lit(k).alias("k")) for k in range(len(KINDS))])
     return reliable_checkpoint(
-        scored.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"), best.alias("best"))
-        .where((F.col("n") >= MIN_INSTANCES) & (F.col("best.sure") >= MIN_CONFIDENCE) & (F.col("best.seeds") > 0))
+        scored.groupBy("pattern").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(named).alias("names"), *[F.sum(s).alias(f"t{k}") for k, s in enumerate(scores)],
+            *[F.count_if(F.col("kind") == k).alias(f"seeds{k}") for k in range(len(KINDS))])
+        .select("pattern", "n", best.alias("best")).where((F.col("best.sure") >= MIN_CONFIDENCE) & (F.col("best.seeds") > 0))
         .select("pattern", F.col("best.k").alias("kind"), "n"))
 
 
@@ -167,9 +215,9 @@ def _with_finds(rows: DataFrame, rounds: int) -> DataFrame:
                 known = spans_by_form(value) if value else []
                 finds = [(*x, True) for x in known]
                 if value and announced:
-                    for a, b in _other_identifiers(value, known):
+                    for a, may_be, b in _other_identifiers(value, known):
                         k = announced.get(_context(value, a))
-                        if k is not None:
+                        if k is not None and (may_be == ANY or KINDS[k] == "email"):
                             finds.append((a, k, b, False))
                 out.append([dict(zip(("start", "kind", "end", "by_form"), x, strict=True)) for x in sorted(finds)])
                 ids.append(_text_id(value or ""))
@@ -188,17 +236,18 @@ def _with_finds(rows: DataFrame, rounds: int) -> DataFrame:
             for value in part.column(0).to_pylist():
                 if value:
                     text_id = _text_id(value)
-                    for a, b in _other_identifiers(value, spans_by_form(value)):
+                    for a, may_be, b in _other_identifiers(value, spans_by_form(value)):
                         if (pattern := _context(value, a)) and pattern not in announced:
-                            out.append({"pattern": pattern, "text_id": text_id, "start": a, "end": b})
+                            out.append({"pattern": pattern, "text_id": text_id, "start": a, "end": b, "may_be": may_be})
             yield pa.RecordBatch.from_pylist(out, pa.schema(
-                [("pattern", pa.string()), ("text_id", pa.binary()), ("start", pa.int64()), ("end", pa.int64())]))
+                [("pattern", pa.string()), ("text_id", pa.binary()), ("start", pa.int64()), ("end", pa.int64()), ("may_be", pa.int32())]))
 
-    open_ones = rows.select("text").mapInArrow(others, "pattern string, text_id binary, start long, end long").distinct()
+    open_ones = rows.select("text").mapInArrow(others, "pattern string, text_id binary, start long, end long, may_be int").distinct()
     asked = reliable_checkpoint(open_ones.unionByName(patterns.select("pattern", "kind"), allowMissingColumns=True))
     more = (
         with_group_values(asked, ["pattern"], {"announced": ("max", F.col("kind"))}, F.struct("text_id", "start"))
-        .where(F.col("text_id").isNotNull() & F.col("announced").isNotNull())
+        .where(F.col("text_id").isNotNull() & F.col("announced").isNotNull()
+               & ((F.col("may_be") == ANY) | (F.col("announced") == KINDS.index("email"))))
         .groupBy("text_id").agg(F.collect_list(
             F.struct("start", F.col("announced").alias("kind"), "end", F.lit(False).alias("by_form"))).alias("more")))
     return found.join(more, "text_id", "left").select(

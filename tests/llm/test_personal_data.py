@@ -87,3 +87,17 @@ def test_a_sure_pattern_counts_in_a_corpus_of_any_size(spark, monkeypatch, share
         (-2, [("email", "box-12345"), ("phone", "030/5512345")]), *[(-1, [("phone", "030/5512345")])] * 2]
     redacted = personal_data.redact(docs).where("doc_id = -1").collect()
     assert [r.text for r in redacted] == ["Just call me at [PHONE] now."] * 2
+
+
+def test_context_finds_are_whole(spark):
+    # people, addresses and numbers are made up for the test
+    rows = [(i, f"Please call me at +49 30 55{i:05d} after five. Or write to joe{i}@example.org today.") for i in range(40)]
+    wanted = {
+        "call me at 030 5512 3456 now": ["030 5512 3456"], "call me at 5512 3456. 2024 was good": ["5512 3456"],
+        "call me at (030) 5512-3456, then 2 more": ["(030) 5512-3456"], "call me at 4111 1111 1111 1112": ["4111 1111 1111 1112"],
+        "call me at 55123456 2nd floor": ["55123456"], "call me at 5512 3456 +49 30 1234567": ["5512 3456", "+49 30 1234567"],
+        "write to joe.miller, please": ["joe.miller"], "write to joe@localhost.": ["joe@localhost"], "write to them": [],
+        "call me at joe.miller": [], "write to e.g. them": []}
+    docs = spark.createDataFrame(rows + [(100 + i, t) for i, t in enumerate(wanted)], "doc_id long, text string")
+    found = personal_data.find_personal_data(docs).where("doc_id >= 100").collect()
+    assert {r.text: [r.text[x.start : x.end] for x in r.personal_data] for r in found} == wanted
