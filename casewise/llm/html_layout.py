@@ -48,6 +48,8 @@ _CLOSES = {
 } | {x: ({"tr", "thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}) for x in ("thead", "tbody", "tfoot")}
 #: Start tags that end an open paragraph.
 _ENDS_PARAGRAPH = _BLOCK - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "body", "html", "legend", "summary"}
+#: What may stand in a head; anything else ends it.
+_IN_HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 _TABLE_PARTS = frozenset("table tr tbody thead tfoot".split())
 #: An end tag inside these does not reach elements outside.
 _SCOPES = frozenset("table td th caption".split())
@@ -98,6 +100,9 @@ def parse(page: str) -> Element:
     at = 0
     while m := _TOKEN.match(page, at):
         at = m.end()
+        if stack[-1].name == "head" and (not m[4].isspace() if m[4] else m[2] and (
+                m[2].lower() == "br" if m[1] else m[2].lower() not in _IN_HEAD)):
+            stack.pop()
         if m[4]:
             stack[-1].children.append(html.unescape(m[4]) if "&" in m[4] else m[4])
         elif m[2]:

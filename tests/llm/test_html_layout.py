@@ -17,6 +17,11 @@ PAGES = {
     # what is hidden is left out
     "a<script>if (a < b) '</p>'</script><p hidden>b</p><p style='display: none'>c</p><span style=\"visibility:hidden\">d</span><!-- e -->f": "af",
     "<head><title>t</title><style>p{}</style></head><body>shown": "shown",
+    # a head left open ends where the body's content starts
+    "<html><head><title>x</title><body><p>Hello": "Hello",
+    "<head>\n<meta charset=utf-8><title>x</title>\n<div>Hello</div> you": "Hello\nyou",
+    "<head><style>p{}</style> Hello <b>you</b>": "Hello you",
+    "<head><template><p>x</p></template><link rel=a></head>Hello": "Hello",
     # entities, stray tags, a bare sign
     "</b>1 &lt; 2 &amp; 3</i> < 4": "1 < 2 & 3 < 4",
     "<pre>  kept\n    as is</pre>": "  kept\n    as is",
