@@ -32,11 +32,13 @@ MAX_DEPTH = 180
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is text up to the end tag.
 _RAW = frozenset("script style textarea title xmp iframe noembed noframes noscript".split())
-_HIDDEN = frozenset("head script style template noscript iframe noembed noframes title object svg math datalist select audio video canvas".split())
+_HIDDEN = frozenset("head script style template noscript iframe noembed noframes title object datalist audio video canvas annotation annotation-xml".split())
+#: Not drawn where they stand in an image.
+_HIDDEN_IN_SVG = frozenset("defs desc metadata symbol".split())
 _BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot"
-    " th thead tr ul caption".split())
+    " th thead tr ul caption option optgroup text foreignobject".split())
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote figure pre ul ol dl table".split())
 #: Start tag: open elements that it closes, and elements beyond which none is closed.
 _CLOSES = {
@@ -44,10 +46,10 @@ _CLOSES = {
     "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr", "caption", "colgroup"}, {"table"}),
-    "option": ({"option"}, {"select", "datalist"}),
+    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"optgroup"}, {"select", "datalist"}),
 } | {x: ({"tr", "thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}) for x in ("thead", "tbody", "tfoot")}
 #: Start tags that end an open paragraph.
-_ENDS_PARAGRAPH = _BLOCK - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "body", "html", "legend", "summary"}
+_ENDS_PARAGRAPH = _BLOCK - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "body", "html", "legend", "summary", "option", "optgroup", "text", "foreignobject"}
 #: What may stand in a head; anything else ends it.
 _IN_HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 _TABLE_PARTS = frozenset("table tr tbody thead tfoot".split())
@@ -118,6 +120,11 @@ def parse(page: str) -> Element:
                 _close(stack, {"p"}, _SCOPES)
             made = Element(name, m[3])
             stack[-1].children.append(made)
+            if (m[3].endswith("/") or name in _HIDDEN_IN_SVG) and (outer := {x.name for x in stack} & {"svg", "math"} or {name} & {"svg", "math"}):
+                if m[3].endswith("/"):  # has no end tag in images and formulas
+                    continue
+                if "svg" in outer:
+                    made.attributes = "hidden"
             if name in _RAW:
                 end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(page, at)
                 made.children.append(html.unescape(page[at : end.start() if end else len(page)]))
@@ -175,26 +182,44 @@ def _inside(element: Element) -> list[str]:
     return page.lines
 
 
-def _rows(table: Element) -> Iterator[Element]:
-    for child in table.children:
-        if isinstance(child, Element) and not child.hidden:
-            if child.name == "tr":
-                yield child
-            elif child.name in ("tbody", "thead", "tfoot"):
-                yield from _rows(child)
+def _has_cells(element: Element) -> bool:
+    return any(isinstance(c, Element) and (c.name in ("td", "th", "tr") or c.name != "table" and _has_cells(c)) for c in element.children)
+
+
+def _sort_out(part: Element, rows: list[list[Element]], outside: list[Element | str], row: list[Element] | None = None) -> None:
+    """The cells of each row of a table, also those below other elements such as forms, and what stands outside cells."""
+    for child in part.children:
+        if isinstance(child, str):
+            outside.append(child)
+        elif child.hidden:
+            continue
+        elif child.name in ("td", "th"):
+            if row is None:
+                rows.append(row := [])
+            row.append(child)
+        elif child.name == "tr":
+            rows.append([])
+            outside.append(Element("div"))  # what stands in different rows goes on different lines
+            _sort_out(child, rows, outside, rows[-1])
+            outside.append(Element("div"))
+            row = None
+        elif child.name != "table" and _has_cells(child):
+            _sort_out(child, rows, outside, row)
+        else:
+            outside.append(child)
 
 
 def _table(element: Element, page: _Page) -> None:
     """Rows of cells side by side, each column as wide as its widest cell.
     A table of a single column, and whatever stands outside cells, is laid out as blocks."""
-    rows = [[c for c in row.children if isinstance(c, Element) and c.name in ("td", "th") and not c.hidden] for row in _rows(element)]
+    rows: list[list[Element]] = []
+    outside: list[Element | str] = []
+    _sort_out(element, rows, outside)
     if max(map(len, rows), default=0) < 2:
         _children(element, page)
         return
-    for part in [element, *(p for p in element.children if isinstance(p, Element) and p.name in ("tbody", "thead", "tfoot"))]:
-        for child in part.children:
-            if isinstance(child, str) or child.name not in ("tr", "tbody", "thead", "tfoot", "colgroup"):
-                _node(child, page)
+    for child in outside:
+        _node(child, page)
     page.end_line()
     cells = [[_inside(c) for c in row] for row in rows]
     widths = [max((_width(line) for row in cells if len(row) > i + 1 for line in row[i]), default=0) for i in range(max(map(len, cells)))]
@@ -247,6 +272,9 @@ def _render(element: Element, page: _Page) -> None:
     block, gap = name in _BLOCK, int(name in _SPACED)
     if block:
         page.end_line(gap)
+    if name == "optgroup" and (label := element.attribute("label")):
+        page.text(label)
+        page.end_line()
     if name == "pre":
         lines = [x.rstrip() for x in _preformatted(element).strip("\n").split("\n")]
         if any(lines):

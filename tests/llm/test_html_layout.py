@@ -14,6 +14,13 @@ PAGES = {
     # columns as wide as their widest cell
     "<table><tr><th>name<th>n<tr><td>a<td>100<tr><td>longer<td>2</table>": "name    n\na       100\nlonger  2",
     "<table><tr><td>only</td></tr><tr><td>one column</td></tr></table>": "only\none column",
+    # cells below a form, and what stands outside cells
+    "<table><tr><form><td>a</td><td>b</td></form></tr><tr><td>longer</td><td>d</td></tr></table>": "a       b\nlonger  d",
+    "<table><tr>one<td>a<td>b</tr><tr><b>two</b><td>c<td>d</table>": "one\ntwo\na  b\nc  d",
+    # formulas, images and choices
+    "<math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math>": "x=1",
+    "<svg><title/><defs/><desc>no</desc><path d='M0'/><text>a</text><text>b</text></svg>c": "a\nb\nc",
+    "<p>Size <select><option>S<option>M<optgroup label=Large><option>L</select> fits": "Size\nS\nM\nLarge\nL\nfits",
     # what is hidden is left out
     "a<script>if (a < b) '</p>'</script><p hidden>b</p><p style='display: none'>c</p><span style=\"visibility:hidden\">d</span><!-- e -->f": "af",
     "<head><title>t</title><style>p{}</style></head><body>shown": "shown",
