@@ -101,8 +101,13 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth vector, in components of 1/256."""
-    vectors = read(spark, root, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
+
+    def whole(x: Column) -> Column:
+        # floor() makes whole numbers of NaN and infinity, which must stay out
+        scaled = x.cast("double") * 256
+        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled).cast("double"))
+
+    vectors = read(spark, root, "embeddings").select("vec_id", F.transform("embedding", whole).alias("vector"))
     return topk_search.top_k(vectors, F.col("vec_id") % 50 == 0, 5)
 
 

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from casewise.llm import topk_search
+from casewise.llm import jobs, topk_search
 
 SCHEMA = "vec_id long, vector array<double>, rank int"
 
@@ -37,3 +37,15 @@ def test_fewer_rows_than_asked_for(spark):
     found = topk_search.top_k(rows, F.col("vec_id") % 7 == 0, 5).collect()
     assert sorted(map(tuple, found)) == [(0, 1, 7, 1), (7, 1, 0, 1)]
     assert topk_search.top_k(rows.limit(0), F.lit(True), 5).count() == 0
+
+
+def test_vectors_that_are_not_finite_take_no_part_in_the_job(spark, tmp_path):
+    odd = [(100, [float("nan"), 1.0]), (150, [float("inf"), 1.0]), (3, [float("inf"), 0.0]), (4, [1.0, float("-inf")]), (5, [float("nan"), 9.0])]
+    rows = [(0, [1.0, 0.5]), (50, [-1.0, 2.0]), (1, [0.25, 0.25]), (2, [-3.0, 0.0])]
+    spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = jobs.nearest_vectors(spark, str(tmp_path)).collect()
+    want = set()
+    for q, x in rows[:2]:
+        best = sorted((-round(sum(a * b for a, b in zip(x, y, strict=True)) * 65536), i) for i, y in rows if i != q)
+        want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in found} == want
