@@ -97,6 +97,11 @@ def fit(texts: list[str], labels: list[str], landmarks: int = LANDMARKS, ridge:
     return LanguageModel(languages, marks.T @ solved.astype(np.float32))
 
 
+def has_letters(text: str = "text") -> Column:
+    """Whether a text has a letter; without one, its language cannot be told."""
+    return F.coalesce(F.col(text).rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+
+
 def training_sample(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                     per_language: int = ROWS_PER_LANGUAGE, rows: int = TRAINING_ROWS) -> tuple[list[str], list[str]]:
     """Texts and labels to fit on: of the rows where ``train`` holds, the first

@@ -50,3 +50,9 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     mixed = corpus_pipeline.run(spark, small_dir)
     assert mixed.select("doc_id").distinct().join(docs.select("doc_id"), "doc_id", "left_anti").count() == 0
     assert mixed.count() > 0.5 * docs.count()
+
+
+def test_documents_stay_when_none_states_its_language(spark):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "12 + 3", None), (3, None, None), (4, "\u6f22\u5b57", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
