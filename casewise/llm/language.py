@@ -105,17 +105,24 @@ def has_letters(text: str = "text") -> Column:
 def training_sample(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                     per_language: int = ROWS_PER_LANGUAGE, rows: int = TRAINING_ROWS) -> tuple[list[str], list[str]]:
     """Texts and labels to fit on: of the rows where ``train`` holds, the first
-    ``per_language`` of each label by a hash of their id, ``rows`` in all."""
+    ``per_language`` of each label by a hash of their id, ``rows`` in all. Of
+    rows that share an id one counts."""
     order = F.xxhash64(doc_id, F.lit("language sample"))
     chosen = (
         docs.where(train & F.col(lang).isNotNull() & F.col(doc_id).isNotNull())
-        .select(F.col(doc_id).alias("_id"), F.col(lang).alias("_lang"), order.alias("_order"))
+        .select(F.col(doc_id).alias("_id"), F.col(lang).alias("_lang"), order.alias("_order")).distinct()
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_lang").orderBy("_order", "_id")))
         .where(F.col("_rank") <= per_language).orderBy("_rank", "_order").limit(rows))
     ids = {r[0]: r[1] for r in chosen.collect()}  # bounded by `rows`
-    got = docs.where(F.col(doc_id).isin(list(ids)) & train).select(doc_id, text, order).collect() if ids else []
-    got = sorted((r[2], r[0], r[1]) for r in got if r[1] and _LETTER.search(r[1]))
-    return [r[2] for r in got], [ids[r[1]] for r in got]
+    if not ids:
+        return [], []
+    one = F.min(F.struct(F.xxhash64(text).alias("hash"), F.col(text).alias("text"), F.col(lang).alias("lang")))
+    got = (
+        docs.where(F.col(doc_id).isin(list(ids)) & train & F.col(lang).isNotNull() & has_letters(text))
+        .groupBy(F.col(doc_id).alias("_id"), order.alias("_order")).agg(one.alias("_one"))
+        .select("_order", "_id", "_one.text", "_one.lang").collect())
+    got.sort(key=lambda r: (r[0], r[1]))
+    return [r[2] for r in got], [r[3] for r in got]
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

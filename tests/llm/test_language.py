@@ -51,3 +51,10 @@ def test_nothing_to_learn_from(spark):
     model = language.fit(*language.training_sample(docs, F.lit(True)))
     found = language.identify(spark.createDataFrame([("some text",)], "text string"), model).first()
     assert (found.lang_pred, found.lang_score) == ("und", 0.0)
+
+
+def test_an_id_with_many_rows_gives_one_text(spark):
+    rows = [(i, *x) for i, x in enumerate(texts(20, 12))] + [(7, "de", f"der die und {i}") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    sample, labels = language.training_sample(docs, F.lit(True), per_language=20)
+    assert len(sample) == 60 and all(labels.count(x) == 20 for x in VOCABULARY)
