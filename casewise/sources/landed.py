@@ -73,18 +73,17 @@ def parse_landed(landed: DataFrame, keep_payload: bool = True) -> DataFrame:
     return parsed.dropDuplicates(RECORD_KEYS)
 
 
-def scan_landed_records(landed: DataFrame) -> DataFrame:
-    """One row per distinct record: batch, position, JSON kind and id text."""
+def record_columns(records: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+    """Columns ``keep``, the JSON ``kind`` of each record's text and the ``safety_report_id`` that it states."""
     v = F.col("v")
-    obj = V.is_object(v)
-    return (
-        with_variant(spread(landed.select("batch_id", "batch_name", "record_pos", "payload")))
-        .select(
-            "batch_id",
-            "batch_name",
-            "record_pos",
-            F.when(v.isNull(), F.lit("invalid")).otherwise(V.text_kind(F.col("payload"))).alias("kind"),
-            F.when(obj, V.id_text(V.field(v, "$.safetyreportid"))).alias("safety_report_id"),
-        )
-        .dropDuplicates(RECORD_KEYS)
+    return with_variant(records, text_col).select(
+        *keep,
+        F.when(v.isNull(), F.lit("invalid")).otherwise(V.text_kind(F.col(text_col))).alias("kind"),
+        F.when(V.is_object(v), V.id_text(V.field(v, "$.safetyreportid"))).alias("safety_report_id"),
     )
+
+
+def scan_landed_records(landed: DataFrame) -> DataFrame:
+    """One row per distinct record: batch, position, JSON kind and id text."""
+    keep = ["batch_id", "batch_name", "record_pos"]
+    return record_columns(spread(landed.select(*keep, "payload")), "payload", keep).dropDuplicates(RECORD_KEYS)
