@@ -140,6 +140,13 @@ class CaseStore:
             reactions=self.table("case_reactions"),
         )
 
+    def tables_after(self, run_id: int) -> CaseTables:
+        """Rows of the store's own complete runs with a higher id; those of earlier runs are not read."""
+        complete = self.complete_run_ids()
+        return CaseTables(*[
+            self._own(name).where(F.col("etl_run_id") > run_id).join(complete, "etl_run_id", "left_semi")
+            for name in self.TABLES[:4]])
+
     def quarantined(self) -> DataFrame:
         return self._own("quarantine").join(self.complete_run_ids(), "etl_run_id", "left_semi")
 
