@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.llm import (
-    decontamination, html_layout, language, maxent, mixing, personal_data, simhash, topk_search, url_rules, web_archive)
+    decontamination, html_layout, language, maxent, mixing, personal_data, simhash, topk_search, url_rules,
+    vector_links, web_archive, whitening)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -117,3 +118,17 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 1
     return maxent.score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Number of near duplicates of each vector within its label, and its group."""
+    return vector_links.near_vectors(read(spark, root, "embeddings"), 0.93)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened components of each vector, in components of 1/64, a row for each."""
+    vectors = read(spark, root, "embeddings").select("vec_id", whitening.grid("embedding", 64, 1_000_000).alias("vector"))
+    found = whitening.whiten(vectors, 16)
+    return found.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", F.col("at")).alias("explained"), "identity_error")
