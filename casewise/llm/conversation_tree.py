@@ -8,8 +8,9 @@ at its entry and at its exit.
 
 The tour is a linked list over all nodes, ranked in two steps. Nodes are kept in
 ranges of conversation ids, so most of the tour runs within one range; each task
-follows it there and gives out where it leaves. What remains is a short list of
-entry points, whose links double in length every round until all reach the end.
+follows it there and gives out where it leaves. What remains is a list of entry
+points. A task follows it if it is short; in a long one, links double in length
+every round until all reach the end.
 
 A conversation, the children of a node and the conversations through a node may each
 be a large share of all rows. So turns are numbered by ranges whose totals are then
@@ -109,54 +110,65 @@ def _with_siblings(family: DataFrame) -> DataFrame:
     by_range = ranged.where("parent is not null").groupBy("parent", "range").agg(F.min("node").alias("first"), F.max("node").alias("node"))
     across = by_range.select("node", F.lead("first").over(Window.partitionBy("parent").orderBy("range")).alias("across"))
     within = F.lead("node").over(Window.partitionBy("parent", "range").orderBy("node"))
-    linked = ranged.where("parent is not null").withColumn("within", within).join(across, "node", "left")
-    return linked.withColumn("sibling", F.coalesce("within", "across")).drop("within", "across").unionByName(
-        ranged.where("parent is null"), allowMissingColumns=True)
+    return ranged.withColumn("within", within).join(across, "node", "left").withColumn(
+        "sibling", F.coalesce("within", "across")).drop("within", "across")
 
 
 _FOLLOWED = ("node long, enter_to long, exit_to long, enter_leaves long, exit_leaves long, enter_saved long, exit_saved long, "
              "enter_first boolean, exit_first boolean")
 
 
-def follow(enter: np.ndarray, leave: np.ndarray, node: np.ndarray, figures: list[np.ndarray]) -> tuple:
-    """Follow the tour among the nodes ``node`` (ascending) as far as it stays there.
-
-    Arcs are numbered: twice the node for its entry, one more for its exit. ``enter``
-    and ``leave`` are the arcs after each of them, -1 at the end. Returns for all
-    entries, then all exits: the arc where the tour goes on elsewhere, the sums of
-    ``figures`` until then, and whether the tour comes from elsewhere."""
-    n = len(node)
-    after = np.concatenate([enter, leave])
-    at = np.minimum(np.searchsorted(node, after >> 1), n - 1)
-    inside = (after >= 0) & (node[at] == after >> 1)
-    jump = np.where(inside, at + n * (after & 1), -1)
-    first = np.ones(2 * n, bool)
-    first[jump[inside]] = False
-    sums = [np.concatenate([f, np.zeros(n, f.dtype)]) for f in figures]
+def follow(arc: np.ndarray, after: np.ndarray, sums: list[np.ndarray]) -> np.ndarray:
+    """Follow a linked list as far as it stays among the arcs ``arc`` (ascending).
+
+    ``after`` has the arc that comes after each, -1 at the end, and ``sums`` figures of
+    each. Both are changed: to the arc where the list goes on elsewhere, and to the
+    sums until then. Returns which arcs the list comes to from elsewhere."""
+    at = np.minimum(np.searchsorted(arc, after), len(arc) - 1)
+    jump = np.where(arc[at] == after, at, -1)
+    first = np.ones(len(arc), bool)
+    first[jump[jump >= 0]] = False
     while len(go := np.flatnonzero(jump >= 0)):
         to = jump[go]
         for s in sums:
             s[go] += s[to]
         after[go] = after[to]
         jump[go] = jump[to]
-    return after, sums, first
+    return first
 
 
-def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _table(batches: Iterator[pa.RecordBatch], order: str) -> dict[str, np.ndarray]:
+    """All rows of a task by column, or nothing if it has none."""
     rows = [b for b in batches if len(b)]
-    if not rows:
-        return
-    table = pa.Table.from_batches(rows).sort_by("node")
-    node, enter, leave, leaf, saved = (table[c].to_numpy() for c in ("node", "enter", "exit", "leaf", "saved"))
-    after, (leaves, saved), first = follow(enter, leave, node, [leaf, saved])
-    n = len(node)
-    columns = [node, *[half for c in (after, leaves, saved, first) for half in (c[:n], c[n:])]]
-    names = [c.split()[0] for c in _FOLLOWED.split(", ")]
-    yield from pa.table(dict(zip(names, columns, strict=True))).to_batches(max_chunksize=10_000)
+    return {c: v.to_numpy().copy() for c, v in zip(rows[0].schema.names, pa.Table.from_batches(rows).sort_by(order), strict=True)} if rows else {}
+
+
+def _follow_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tour among the nodes of a task; an arc has twice its node's number, and one more if it leaves the node."""
+    rows = _table(batches, "node")
+    if rows:
+        zero = np.zeros(len(rows["node"]), np.int64)
+        arc, after, leaves, saved = (np.column_stack(x).ravel() for x in (
+            (2 * rows["node"], 2 * rows["node"] + 1), (rows["enter"], rows["exit"]), (rows["leaf"], zero), (rows["saved"], zero)))
+        first = follow(arc, after, [leaves, saved])
+        columns = [rows["node"], *[half for c in (after, leaves, saved, first) for half in (c[::2], c[1::2])]]
+        names = [c.split()[0] for c in _FOLLOWED.split(", ")]
+        yield from pa.table(dict(zip(names, columns, strict=True))).to_batches(max_chunksize=10_000)
+
+
+def _follow_arcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = _table(batches, "arc")
+    if rows:
+        follow(rows["arc"], rows["to"], [rows["leaves"], rows["saved"]])
+        yield from pa.table(rows).to_batches(max_chunksize=10_000)
 
 
 def _rank(heads: DataFrame) -> DataFrame:
-    """Sums from each arc of a linked list (arc, to, leaves, saved) to its end, where ``to`` is -1."""
+    """Sums from each arc of a linked list (arc, to, leaves, saved) to its end, where ``to`` is -1.
+
+    A list that is no longer than a range is followed by one task."""
+    if heads.count() <= RANGE:
+        return reliable_checkpoint(heads.coalesce(1).mapInArrow(_follow_arcs, heads.schema))
     while not heads.where("to >= 0").isEmpty():
         target = heads.select(F.col("arc").alias("to"), F.col("to").alias("next"), F.col("leaves").alias("l"), F.col("saved").alias("s"))
         moved = heads.where("to >= 0").join(target, "to").select(
@@ -176,7 +188,7 @@ def _subtrees(nodes: DataFrame) -> DataFrame:
         "node", "range", (F.col("n_children") == 0).cast("long").alias("leaf"), "saved",
         F.coalesce(arc("first_child", 0), arc("node", 1)).alias("enter"),
         F.coalesce(arc("sibling", 0), arc("parent", 1), F.lit(-1)).alias("exit"))
-    followed = reliable_checkpoint(tour.repartition("range").mapInArrow(_follow, _FOLLOWED))
+    followed = reliable_checkpoint(tour.repartition("range").mapInArrow(_follow_nodes, _FOLLOWED))
     heads = None
     for side, leaving in (("enter", 0), ("exit", 1)):
         part = followed.where(f"{side}_first").select(
@@ -242,9 +254,9 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None)
     Other columns are ignored. Without any conversation there is no node, not even the root.
     """
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
-    given = turns.where(F.col("conv_id").isNotNull()).select(
-        F.col("conv_id").cast("long").alias("conv"), "turn", F.sha2(F.concat_ws(":", F.length(role), role, text), 256).alias("digest"),
-        word_count(text).alias("tokens"))
+    given = reliable_checkpoint(turns.where(F.col("conv_id").isNotNull()).select(
+        F.col("conv_id").cast("long").alias("conv"), "turn", word_count(text).alias("tokens"),
+        F.sha2(F.concat_ws(":", F.length(role), role, text), 256).alias("digest")))
     prefixes = reliable_checkpoint(_prefixes(given))
     named = given.select("conv")
     if conversations is not None:
@@ -253,8 +265,8 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None)
     roots = named.distinct().select("conv", *[zero.alias(c) for c in (*_KEY, "tokens", "p1", "p2")])
     every = prefixes.unionByName(roots)
     nodes = _nodes(every)
-    family = reliable_checkpoint(_with_siblings(_family(nodes)))
-    whole = nodes.join(family, "node").withColumn("saved", (F.col("n_convs") - 1) * F.col("tokens"))
+    family = _with_siblings(reliable_checkpoint(_family(nodes)))
+    whole = reliable_checkpoint(nodes.join(family, "node").withColumn("saved", (F.col("n_convs") - 1) * F.col("tokens")))
     sums = _subtrees(whole)
     ends = every.groupBy("conv").agg(F.max(F.struct(*_KEY)).alias("last")).select("conv", "last.*")
     digests = ends.repartition(*_KEY).sortWithinPartitions(*_KEY, "conv").mapInArrow(
