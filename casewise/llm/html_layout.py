@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,13 +21,16 @@ from pyspark.sql import functions as F
 
 from casewise.llm import words as W
 
+#: A quote opens a value only right after an equals sign. Nothing is tried twice, so that broken markup takes no longer.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>"
+    r"|([^<]++|<(?![a-zA-Z!?]|/[a-zA-Z]))", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
-#: Elements nested deeper stay empty, and what they hold follows them.
+#: Elements nested deeper stay empty, and what they hold follows them unless they are hidden.
 MAX_DEPTH = 180
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -96,9 +100,12 @@ def _close(stack: list[Element], names: set[str] | frozenset[str], limits: set[s
 
 
 def parse(page: str) -> Element:
-    """The tree of a page. Nothing is an error."""
+    """The tree of a page. Nothing is an error; a tag that never ends is the end of the page."""
     root = Element("")
     stack = [root]
+    deeper: list[str] = []  # elements open beyond the deepest level, the first hidden one of them, and their numbers by name
+    hidden: int | None = None
+    named: Counter[str] = Counter()
     at = 0
     while m := _TOKEN.match(page, at):
         at = m.end()
@@ -106,31 +113,50 @@ def parse(page: str) -> Element:
                 m[2].lower() == "br" if m[1] else m[2].lower() not in _IN_HEAD)):
             stack.pop()
         if m[4]:
-            stack[-1].children.append(html.unescape(m[4]) if "&" in m[4] else m[4])
+            if hidden is None:
+                stack[-1].children.append(html.unescape(m[4]) if "&" in m[4] else m[4])
         elif m[2]:
             name = m[2].lower()
             if m[1]:
+                if named[name]:
+                    while (last := deeper.pop()) != name:
+                        named[last] -= 1
+                    named[name] -= 1
+                    hidden = None if hidden is None or hidden >= len(deeper) else hidden
+                    continue
                 limits = {"table"} if name in _TABLE_PARTS else _SCOPES
-                if not _close(stack, {name}, limits - {name}) and name == "br":
+                if _close(stack, {name}, limits - {name}):
+                    deeper, hidden, named = [], None, Counter()
+                elif name == "br" and hidden is None:
                     stack[-1].children.append(Element("br"))
                 continue
-            if name in _CLOSES:
+            if name in _CLOSES and not deeper:
                 _close(stack, *_CLOSES[name])
-            if name in _ENDS_PARAGRAPH:
+            if name in _ENDS_PARAGRAPH and not deeper:
                 _close(stack, {"p"}, _SCOPES)
             made = Element(name, m[3])
-            stack[-1].children.append(made)
+            if hidden is None:
+                stack[-1].children.append(made)
             if (m[3].endswith("/") or name in _HIDDEN_IN_SVG) and (outer := {x.name for x in stack} & {"svg", "math"} or {name} & {"svg", "math"}):
                 if m[3].endswith("/"):  # has no end tag in images and formulas
                     continue
                 if "svg" in outer:
                     made.attributes = "hidden"
             if name in _RAW:
-                end = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(page, at)
+                end = re.compile(rf"</{name}(?=[\s/>])", re.I).search(page, at)
                 made.children.append(html.unescape(page[at : end.start() if end else len(page)]))
-                at = end.end() if end else len(page)
-            elif name not in _VOID and len(stack) < MAX_DEPTH:
+                at = page.find(">", end.end()) + 1 if end else 0
+                if not at:
+                    break
+            elif name in _VOID:
+                continue
+            elif len(stack) < MAX_DEPTH:
                 stack.append(made)
+            else:
+                if hidden is None and made.hidden:
+                    hidden = len(deeper)
+                deeper.append(name)
+                named[name] += 1
     return root
 
 
@@ -151,6 +177,8 @@ class _Page:
 
     def text(self, value: str) -> None:
         value = _SPACE.sub(" ", value)
+        if not value:
+            return
         if value == " ":
             self.space = True
             return
@@ -295,9 +323,10 @@ def render(page: str | None) -> str:
 def extract_text(pages: DataFrame, markup: str = "html") -> DataFrame:
     """``pages`` with the page's visible text as ``text`` in place of the markup.
 
-    Repeated rows each get their text; a column named ``text`` is replaced."""
-    kept = [c for c in pages.columns if c not in (markup, "text")]
-    rows = pages.select(*kept, F.col(markup).alias("text"))
+    Repeated rows each get their text; a column named ``text`` is replaced. A missing
+    or empty page has an empty text, and a long one takes time in proportion."""
+    kept = [F.col(f"`{c}`") for c in pages.columns if c not in (markup, "text")]
+    rows = pages.select(*kept, F.col(f"`{markup}`").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in W.slices(batches, "text"):

@@ -97,7 +97,8 @@ SITE_RULES = [
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
-    return url_rules.judge_urls(read(spark, root, "pages").select("page_id", "url"), SITE_RULES)
+    return url_rules.judge_urls(read(spark, root, "pages").select("page_id", "url"), SITE_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -15,12 +15,12 @@ whole batches of presence rows are scored with the product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ ROWS_PER_LANGUAGE = 300
 TRAINING_ROWS = 6000
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _BATCH = 128
 #: Letters and non-ASCII bytes stay, in lower case; anything else is a gap.
 _LETTERS = W.lower_ascii_table(bytes(c for c in range(128) if not chr(c).isalpha()))
@@ -99,7 +99,7 @@ def fit(texts: list[str], labels: list[str], landmarks: int = LANDMARKS, ridge:
 
 def has_letters(text: str = "text") -> Column:
     """Whether a text has a letter; without one, its language cannot be told."""
-    return F.coalesce(F.col(text).rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
 def training_sample(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",

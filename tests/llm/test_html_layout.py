@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from casewise.llm.html_layout import extract_text, render
@@ -55,3 +57,23 @@ def test_every_row_gets_its_text(spark):
     assert found.columns == ["page_id", "text"]
     assert sorted((r.page_id or 0, r.text) for r in found.collect()) == [(0, ""), (1, "a"), (1, "a"), (2, ""), (3, " ".join("x" * 100_000))]
     assert extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("a<textarea></textarea><p>&#1;</p>b", "a\n\nb"),
+    ("<p title=it's>Hello world</p><p>It's fine</p><p>end</p>", "Hello world\n\nIt's fine\n\nend"),
+    ("<!-->Hello<!---> you<!-- x --!>!", "Hello you!"),
+    ("<p title='a > b' class=\"c>d\">in</p>", "in"),
+    ("1 < 2 </3 <p>x <a href='never ends", "1 < 2 </3\n\nx"),
+    ("<div>" * 300 + "<div style='display:none'><div>no</div>no</div>yes" + "</div>" * 300 + "end", "yes\nend"),
+    ("<div hidden>" + "<div>" * 300 + "</div>" * 300 + "no</div>yes", "yes"),
+])
+def test_pages_with_mistakes(page, text):
+    assert render(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", '<a b=">" ', "</title ", "<title></title ", "<p", "<!", "<div>", "<li>", "</b>"])
+def test_long_broken_pages_take_seconds(part):
+    start = time.monotonic()
+    render("<p>text</p>" + part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 20
