@@ -81,31 +81,63 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
             return groups
 
 
+#: What a case is recognised by.
+CASE_FIELDS = ["age_years", "sex", "reporter_country", "receive_date", "suspects", "terms"]
+#: Reports that agree by chance with a given one, at most, for an agreement to tell one case.
+CHANCE_MATCHES = 0.01
+
+
 def near_duplicate_cases(tables: CaseTables) -> DataFrame:
     """Reports under different ids that describe the same case.
 
-    Reports belong together when patient age and sex, the set of suspect drugs and
-    the set of reactions agree, whoever sent them and whenever; upper and lower
-    case do not matter. Reports that lack one of these say too little and are left
-    out. One row per report of a group: ``case_group`` (its smallest id),
+    Two reports belong together if they agree in patient age and sex, the set of
+    suspect drugs and the set of reactions. They also do if at most one of
+    :data:`CASE_FIELDS` differs or is missing in one of them, and the values that
+    agree are so rare that fewer than :data:`CHANCE_MATCHES` other reports would share
+    them by chance: a common drug and reaction say little, an unusual set or an exact
+    date much. The rarity of each value is taken from the reports themselves. Upper and
+    lower case and outer blanks do not matter. Groups are joined by what they share.
+
+    One row per report of a group: ``case_group`` (its smallest id),
     ``safety_report_id``, ``receipt_date`` and the ``reports`` in the group.
     """
 
     def named(rows: DataFrame, column: str, name: str) -> DataFrame:
         present = rows.where(F.trim(column) != "")
-        return present.groupBy("safety_report_id").agg(F.array_sort(F.collect_set(F.lower(F.trim(column)))).alias(name))
-
-    case = ["age_years", "sex", "suspects", "terms"]
-    cases = (
-        tables.reports.select("safety_report_id", "receipt_date")
-        .join(tables.patients.select("safety_report_id", "age_years", "sex").dropna(), "safety_report_id")
-        .join(named(tables.drugs.where(F.col("drug_role") == SUSPECT), "generic_name", "suspects"), "safety_report_id")
-        .join(named(tables.reactions, "reaction_term", "terms"), "safety_report_id")
-        .select("safety_report_id", "receipt_date", F.sha2(F.to_json(F.struct(*case)), 256).alias("case"))
+        listed = F.array_sort(F.collect_set(F.lower(F.trim(column))))
+        return present.groupBy("safety_report_id").agg(F.sha2(F.to_json(listed), 256).alias(name))
+
+    cases = reliable_checkpoint(
+        tables.reports.select("safety_report_id", "receipt_date", "receive_date", "reporter_country")
+        .join(tables.patients.select("safety_report_id", "age_years", "sex"), "safety_report_id", "left")
+        .join(named(tables.drugs.where(F.col("drug_role") == SUSPECT), "generic_name", "suspects"), "safety_report_id", "left")
+        .join(named(tables.reactions, "reaction_term", "terms"), "safety_report_id", "left")
     )
-    groups = cases.groupBy("case").agg(
-        F.min("safety_report_id").alias("case_group"), F.count(F.lit(1)).alias("reports")).where("reports > 1")
-    return cases.join(groups, "case").select("case_group", "safety_report_id", "receipt_date", "reports")
+    n = cases.count()
+    rated = cases
+    for field in CASE_FIELDS:
+        counts = cases.where(F.col(field).isNotNull()).groupBy(field).agg((F.log(F.lit(float(n))) - F.log(F.count(F.lit(1)))).alias(f"{field}_rarity"))
+        rated = rated.join(counts, field, "left")
+    rarity = {f: F.coalesce(f"{f}_rarity", F.lit(0.0)) for f in CASE_FIELDS}
+
+    def shared(fields: list[str], enough: Column) -> Column:
+        values = F.struct(*[F.col(f).cast("string").alias(f) for f in fields])
+        return F.when(enough, F.sha2(F.concat_ws(" ", F.lit(" ".join(fields)), F.to_json(values)), 256))
+
+    whole = ["age_years", "sex", "suspects", "terms"]
+    keys = [shared(whole, sum((F.col(f).isNull().cast("int") for f in whole), F.lit(0)) == 0)]
+    for left_out in CASE_FIELDS:
+        rest = [f for f in CASE_FIELDS if f != left_out]
+        keys.append(shared(rest, sum((rarity[f] for f in rest), F.lit(0.0)) > F.log(F.lit(max(n, 1) / CHANCE_MATCHES))))
+    keyed = reliable_checkpoint(rated.select("safety_report_id", F.explode(F.array_compact(F.array(*keys))).alias("key")))
+    # every report is linked with the first one that shares a key, so that no pairs are listed
+    first = keyed.groupBy("key").agg(F.min("safety_report_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = reliable_checkpoint(keyed.join(first, "key").where("safety_report_id <> first").select("safety_report_id", "first").distinct())
+    nodes = links.select(F.col("safety_report_id").alias("node")).union(links.select("first")).distinct()
+    groups = connected(nodes, links.toDF("a", "b"))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("reports"))
+    return groups.join(sizes, "component").join(cases, F.col("node") == F.col("safety_report_id")).select(
+        F.col("component").alias("case_group"), "safety_report_id", "receipt_date", "reports")
 
 
 #: Words that do not tell one clinical concept from another.
@@ -122,8 +154,31 @@ def concept_key(term: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(plain)), " ")
 
 
+#: A misspelling has at least this many letters, and its right spelling is this many times as frequent.
+MISSPELLED_LETTERS = 7
+MISSPELLED_RATIO = 10
+
+
+def misspellings(keys: DataFrame) -> DataFrame:
+    """(a, b): keys ``a`` of ``keys`` (key, reactions) that are one slip away from a much more frequent ``b``.
+
+    A slip is a letter too many, missing or wrong, or two in the wrong order. Words that
+    are one slip apart are equal once each has lost one letter or none, so they meet by
+    what is left of them, and only those that meet are compared.
+    """
+    places = F.sequence(F.lit(1), F.length("key"))
+    lost = F.transform(places, lambda i: F.concat(F.substr("key", F.lit(1), i - 1), F.substr("key", i + 1)))
+    left = keys.where(F.length("key") >= MISSPELLED_LETTERS).select(
+        "key", "reactions", F.explode(F.array_distinct(F.array_append(lost, F.col("key")))).alias("left"))
+    a, b = left.toDF("a", "n", "left"), left.toDF("b", "m", "left")
+    letters = [F.array_sort(F.split(c, "")) for c in "ab"]
+    slip = (F.levenshtein("a", "b") == 1) | ((F.levenshtein("a", "b") == 2) & (letters[0] == letters[1]))
+    return a.join(b, "left").where((F.col("m") >= F.col("n") * MISSPELLED_RATIO) & slip).groupBy("a").agg(F.max_by("b", F.struct("m", "b")).alias("b"))
+
+
 def reaction_term_clusters(tables: CaseTables) -> DataFrame:
-    """Reaction terms grouped into concepts by :func:`concept_key`.
+    """Reaction terms grouped into concepts by :func:`concept_key`, rare misspellings
+    with the term that they stand for (:func:`misspellings`).
 
     One row per term: ``concept`` (the most frequent term of the group, ties to the
     smaller one), ``reaction_term`` and its number of ``reactions``. Terms without
@@ -132,6 +187,9 @@ def reaction_term_clusters(tables: CaseTables) -> DataFrame:
     terms = tables.reactions.where(F.col("reaction_term").isNotNull()).groupBy("reaction_term").agg(
         F.count(F.lit(1)).alias("reactions"))
     key = F.coalesce(F.nullif(concept_key(F.col("reaction_term")), F.lit("")), F.col("reaction_term"))
-    keyed = terms.withColumn("key", key)
-    names = keyed.groupBy("key").agg(F.min(F.struct(-F.col("reactions"), "reaction_term")).alias("first"))
-    return keyed.join(names, "key").select(F.col("first.reaction_term").alias("concept"), "reaction_term", "reactions")
+    keyed = reliable_checkpoint(terms.withColumn("key", key))
+    keys = reliable_checkpoint(keyed.groupBy("key").agg(F.sum("reactions").alias("reactions")))
+    groups = connected(keys.select(F.col("key").alias("node")), misspellings(keys)).withColumnRenamed("node", "key")
+    grouped = keyed.join(groups, "key")
+    names = grouped.groupBy("component").agg(F.min(F.struct(-F.col("reactions"), "reaction_term")).alias("first"))
+    return grouped.join(names, "component").select(F.col("first.reaction_term").alias("concept"), "reaction_term", "reactions")

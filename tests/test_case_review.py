@@ -8,6 +8,7 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from casewise import schemas
 from casewise.operators import case_review, risk
@@ -120,3 +121,42 @@ def test_follow_ups_replace_whole_reports(spark, tmp_path):
     assert after.reports.count() == 5 and after.patients.where("safety_report_id = 'old'").first().sex != "male"
     again = reviews.refresh_tables(after, landed, str(tmp_path / "again"))
     assert {r.action for r in again.collect()} == {"kept"}
+
+
+def test_misspelled_terms_join_the_right_one(spark):
+    # made-up counts: frequent terms, slips in them, and rare or short terms that only look alike
+    counts = {"Headache": 60, "Haedache": 2, "Headach": 1, "Hedache": 3, "Headacke": 4, "Dysphagia": 30, "Dysphasia": 20,
+              "Rash": 50, "Rush": 1, "Hypotension": 60, "Hypertension": 3, "Cough": 30, "Coughs": 2}
+    rows = [{"safety_report_id": f"{t}{n}", "reaction_seq": 0, "reaction_term": t} for t, c in counts.items() for n in range(c)]
+    empty = {"reports": table(spark, "case_reports", []), "patients": table(spark, "case_patients", []), "drugs": table(spark, "case_drugs", [])}
+    found = case_review.reaction_term_clusters(CaseTables(reactions=table(spark, "case_reactions", rows), **empty)).collect()
+    assert {r.reaction_term: r.reactions for r in found} == counts
+    joined = {r.reaction_term: r.concept for r in found if r.reaction_term != r.concept}
+    assert joined == {**dict.fromkeys(["Haedache", "Headach", "Hedache", "Headacke"], "Headache"), "Coughs": "Cough"}
+
+
+def test_follow_ups_with_one_changed_detail_are_found(spark, small_dir):
+    """Copies of stored reports under new ids, each with one detail made up anew."""
+    stored = read_case_tables(spark, small_dir)
+    told = stored.reports.join(stored.patients.where("age_years is not null").select("safety_report_id"), "safety_report_id", "left_semi").where(
+        "receive_date is not null and reporter_country is not null")
+    some = told.join(stored.drugs.where("drug_role = '1' and generic_name <> ''"), "safety_report_id", "left_semi").join(
+        stored.reactions.where("reaction_term <> ''"), "safety_report_id", "left_semi").select("safety_report_id")
+    ids = [r[0] for r in some.orderBy("safety_report_id").collect()][::5]
+    which = F.substring("safety_report_id", 2, 1)
+
+    def copies(name: str, rows, column: str, change: str, value):
+        mine = spark.createDataFrame([(i, f"f{n % 4}-{i}") for n, i in enumerate(ids)], "safety_report_id string, new string")
+        made = rows.join(mine, "safety_report_id").withColumn("safety_report_id", F.col("new")).drop("new")
+        return rows.unionByName(made.withColumn(column, F.when(which == change, value).otherwise(F.col(column))))
+
+    tables = CaseTables(
+        copies("reports", stored.reports, "receive_date", "0", F.date_add("receive_date", 40)),
+        copies("patients", stored.patients, "age_years", "1", F.lit(None)),
+        copies("drugs", stored.drugs, "generic_name", "2", F.lit("another name")),
+        copies("reactions", stored.reactions, "reaction_term", "3", F.lit("Another term")))
+    groups = {r.safety_report_id: r.case_group for r in case_review.near_duplicate_cases(tables).collect()}
+    found = [i for n, i in enumerate(ids) if groups.get(i) and groups[i] == groups.get(f"f{n % 4}-{i}")]
+    assert len(ids) > 30 and len(found) >= 0.9 * len(ids)
+    others = {i for i in groups if "-" not in i and i not in ids}
+    assert len(others) <= 0.02 * stored.reports.count()
