@@ -168,8 +168,13 @@ def table_counts(store: CaseStore) -> DataFrame:
     return counts
 
 
-def unnest_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    return P.unnest_api_pages(P.read_pages(spark, root))
+def unnest_api_pages(spark: SparkSession, root: str, stops: str | None = None) -> DataFrame:
+    """The reports of every fetch. Where and why each fetch stopped is written to the
+    folder ``stops``, by default a new one."""
+    pages = P.read_pages(spark, root)
+    P.fetch_cutoffs(pages).select("fetch_id", "pages_taken", "stop_reason").write.parquet(
+        stops or work_folder(spark, "fetch-stops"))
+    return P.unnest_api_pages(pages)
 
 
 def fetch_stop_reasons(spark: SparkSession, root: str) -> DataFrame:
