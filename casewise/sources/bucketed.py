@@ -14,11 +14,13 @@ from casewise.sources.store import CaseTables
 KEY = "safety_report_id"
 
 
-def write_bucketed(tables: CaseTables, database: str, buckets: int) -> CaseTables:
+def write_bucketed(tables: CaseTables, database: str, buckets: int | None = None) -> CaseTables:
     """Write ``tables`` to the new ``database`` and read them back.
 
-    A bucket should fit a task: choose their number by the largest table."""
+    A bucket should fit a task, so there are as many as the session has shuffle
+    partitions unless ``buckets`` says otherwise."""
     spark = tables.reports.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE `{database}`")
     for name, rows in tables.as_dict().items():
         (rows.repartition(buckets, KEY).write.bucketBy(buckets, KEY).sortBy(KEY).format("parquet")
