@@ -9,6 +9,8 @@ without it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,34 +26,31 @@ TABLE_KEYS = {
 
 def check_integrity(tables: CaseTables, runs: DataFrame) -> DataFrame:
     """16 rows of (table_name, check, violations): null_key, duplicate_key,
-    orphan and unknown_run for each case table."""
-    report_ids = tables.reports.select("safety_report_id").where(F.col("safety_report_id").isNotNull()).distinct()
-    run_ids = runs.select("etl_run_id").distinct()
-    parts = []
+    orphan and unknown_run for each case table.
+
+    A table is grouped once by its key, and all four counts come from the groups.
+    """
+    stored = tables.reports.select("safety_report_id").where(F.col("safety_report_id").isNotNull()).distinct()
+    stored = stored.withColumn("_stored", F.lit(True))
+    known = runs.select("etl_run_id").distinct().withColumn("_known", F.lit(True))
+    checked = []
     for name, df in tables.as_dict().items():
-        keys = TABLE_KEYS[name]
-        null_key = df.where(F.col("safety_report_id").isNull()).agg(F.count(F.lit(1)).alias("violations"))
-        duplicate = (
-            df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
-            .agg(F.count(F.lit(1)).alias("violations"))
-        )
-        if name == "case_reports":
-            orphan = df.limit(0).agg(F.count(F.lit(1)).alias("violations"))
-        else:
-            orphan = df.select("safety_report_id").join(report_ids, "safety_report_id", "left_anti").agg(
-                F.count(F.lit(1)).alias("violations")
-            )
-        unknown = (
-            df.where(F.col("etl_run_id").isNotNull()).select("etl_run_id")
-            .join(run_ids, "etl_run_id", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
-        )
-        for check, counted in (("null_key", null_key), ("duplicate_key", duplicate), ("orphan", orphan),
-                               ("unknown_run", unknown)):
-            parts.append(counted.select(F.lit(name).alias("table_name"), F.lit(check).alias("check"), "violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        unknown = F.col("etl_run_id").isNotNull() & F.col("_known").isNull()
+        keys = df.select(*TABLE_KEYS[name], "etl_run_id").join(known, "etl_run_id", "left").groupBy(*TABLE_KEYS[name]).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(unknown).alias("unknown"))
+        missing = F.lit(False)
+        if name != "case_reports":
+            keys, missing = keys.join(stored, "safety_report_id", "left"), F.col("_stored").isNull()
+        counts = {
+            "null_key": F.sum(F.when(F.col("safety_report_id").isNull(), F.col("rows"))),
+            "duplicate_key": F.count_if(F.col("rows") > 1),
+            "orphan": F.sum(F.when(missing, F.col("rows"))),
+            "unknown_run": F.sum("unknown"),
+        }
+        checked.append(keys.agg(*[F.coalesce(c, F.lit(0)).alias(check) for check, c in counts.items()])
+                       .unpivot([], list(counts), "check", "violations")
+                       .select(F.lit(name).alias("table_name"), "check", "violations"))
+    return reduce(DataFrame.unionByName, checked)
 
 
 def purge_reports(tables: CaseTables, ids: DataFrame) -> CaseTables:

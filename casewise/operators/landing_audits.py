@@ -93,10 +93,42 @@ def ignored_newer_versions(classified: DataFrame) -> DataFrame:
     )
 
 
+def whole_words(c):
+    """Lower case, white-space runs as single spaces, none at the ends."""
+    return F.lower(F.trim(F.regexp_replace(c, V.WHITESPACE_CHARS + "+", " ")))
+
+
 def _words(c):
-    """Lower case with white-space runs as single spaces and padded by one
-    space, so that whole-word containment is a plain substring test."""
-    return F.concat(F.lit(" "), F.lower(F.trim(F.regexp_replace(c, V.WHITESPACE_CHARS + "+", " "))), F.lit(" "))
+    """:func:`whole_words` padded by one space, so that whole-word containment
+    is a plain substring test."""
+    return F.concat(F.lit(" "), whole_words(c), F.lit(" "))
+
+
+def reported_names(landed_v: DataFrame, *keep: str) -> DataFrame:
+    """(safety_report_id, kind, name) of each openfda.brand_name (kind ``brand``) and
+    openfda.generic_name (``generic``) element of the object records with an id,
+    and the columns ``keep`` of their records."""
+    v = F.col("v")
+    records = landed_v.where(V.is_object(v)).select(
+        *keep, F.when(V.is_object(v), V.id_text(V.field(v, "$.safetyreportid"))).alias("safety_report_id"),
+        V.as_list(V.field(v, "$.patient.drug")).alias("_drugs"),
+    ).where(F.col("safety_report_id").isNotNull())
+    entries = records.select(*keep, "safety_report_id", F.explode("_drugs").alias("e"))
+
+    def listed(kind):
+        names = F.try_variant_get(F.col("e"), f"$.openfda.{kind}_name", "array<string>")
+        return F.transform(names, lambda name: F.struct(F.lit(kind).alias("kind"), name.alias("name")))
+
+    none = F.array().cast("array<struct<kind:string,name:string>>")
+    both = F.concat(F.coalesce(listed("brand"), none), F.coalesce(listed("generic"), none))
+    return entries.select(*keep, "safety_report_id", F.inline(both)).where(F.col("name").isNotNull())
+
+
+def smallest_ids(hits: DataFrame, cap: int) -> DataFrame:
+    """The ``cap`` smallest ids (text order) of each term in ``hits``, ranked from 1."""
+    ranked = hits.select("term_id", "safety_report_id").distinct().withColumn(
+        "rank", F.row_number().over(Window.partitionBy("term_id").orderBy("safety_report_id")))
+    return ranked.where(F.col("rank") <= cap).select("term_id", F.col("rank").cast("int"), "safety_report_id")
 
 
 def search_reports(landed_v: DataFrame, terms: DataFrame, cap: int = 1000) -> DataFrame:
@@ -108,24 +140,9 @@ def search_reports(landed_v: DataFrame, terms: DataFrame, cap: int = 1000) -> Da
     first; every run of consecutive words of a name is then equi-joined with
     the terms, so no name is compared with every term.
     """
-    v = F.col("v")
-    records = landed_v.where(V.is_object(v)).select(
-        F.when(V.is_object(v), V.id_text(V.field(v, "$.safetyreportid"))).alias("safety_report_id"),
-        V.as_list(V.field(v, "$.patient.drug")).alias("_drugs"),
-    ).where(F.col("safety_report_id").isNotNull())
-    entries = records.select("safety_report_id", F.explode("_drugs").alias("e"))
-
-    def names(path, kind):
-        return entries.select(
-            "safety_report_id", F.lit(kind).alias("kind"),
-            F.explode(F.coalesce(F.try_variant_get(F.col("e"), path, "array<string>"),
-                                 F.array().cast("array<string>"))).alias("name"),
-        )
-
-    name_rows = names("$.openfda.brand_name", "brand").unionByName(names("$.openfda.generic_name", "generic"))
     term_rows = terms.select("term_id", F.lit("brand").alias("kind"), _words(F.col("brand")).alias("needle")).unionByName(
         terms.select("term_id", F.lit("generic").alias("kind"), _words(F.col("generic")).alias("needle"))
-    )
+    ).where(F.col("needle").isNotNull())
     # whole-word containment as an equi-join: every run of consecutive words of
     # a name, of a length some term has, is a candidate key
     lengths = sorted(
@@ -140,14 +157,10 @@ def search_reports(landed_v: DataFrame, terms: DataFrame, cap: int = 1000) -> Da
                         lambda i: F.concat(F.lit(" "), F.array_join(F.slice(words, i, n), " "), F.lit(" "))),
         ).otherwise(F.array().cast("array<string>"))
 
-    name_rows = name_rows.where(F.col("name").isNotNull()).select(
+    name_rows = reported_names(landed_v).select(
         "safety_report_id", "kind", _words(F.col("name")).alias("name")
     ).distinct()
     keys = name_rows.select(
         "safety_report_id", "kind", F.explode(F.array_distinct(F.flatten(F.array(*[runs(n) for n in lengths])))).alias("needle")
     )
-    hits = keys.join(term_rows, ["kind", "needle"]).select("term_id", "safety_report_id").distinct()
-    ranked = hits.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("term_id").orderBy("safety_report_id"))
-    )
-    return ranked.where(F.col("rank") <= cap).select("term_id", F.col("rank").cast("int"), "safety_report_id")
+    return smallest_ids(keys.join(term_rows, ["kind", "needle"]), cap)

@@ -16,6 +16,7 @@ from casewise.sources import archive
 from casewise.session import reliable_checkpoint, work_folder
 from casewise.sources import landed as L
 from casewise.sources import pages as P
+from casewise.sources.name_index import NameIndex
 from casewise.sources.store import CaseStore, read_table
 
 
@@ -232,6 +233,14 @@ def search_reports_by_term(spark: SparkSession, root: str) -> DataFrame:
     return LA.search_reports(_landed_v(spark, root), read_table(spark, root, "search_terms"))
 
 
+def indexed_report_search(spark: SparkSession, root: str) -> DataFrame:
+    """The reports of each search term by an index of the names in all landed
+    batches; later searches and batches can go on with the same index."""
+    index = NameIndex(spark, work_folder(spark, "name-index"))
+    index.add_batches(L.read_landed(spark, root))
+    return index.search(read_table(spark, root, "search_terms"))
+
+
 def archive_raw_batches(spark: SparkSession, root: str) -> DataFrame:
     """Archive every landed batch as one JSON array per batch folder."""
     return archive.archive_batches(L.read_landed(spark, root), work_folder(spark, "raw-archive"))

@@ -144,3 +144,18 @@ def test_first_seen_record_of_each_batch(spark):
     found = load.dedup_first_seen(L.parse_landed(landed(spark, batch, batch[:1]))).collect()
     assert sorted((r.batch_id, r.safety_report_id, r.record_pos, r.later_copies) for r in found) == [
         (1, "a", 0, 2), (1, "b", 1, 0), (2, "a", 0, 0)]
+
+
+def test_only_ids_that_are_not_stored_are_new(spark):
+    batches = ['{"safetyreportid": "a"}', '{"safetyreportid": "b"}', '{"safetyreportid": "a"}', "{}"], ['{"safetyreportid": "a"}']
+    stored = spark.createDataFrame([("b",), ("A",), ("a ",)], "safety_report_id string")
+    found = load.new_reports_only(load.dedup_first_seen(L.parse_landed(landed(spark, *batches))), stored).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, "a"), (2, 0, "a")], "ids must be the same text; earlier batches do not count"
+
+
+def test_counters_of_each_batch_and_in_total(spark):
+    parsed = L.parse_landed(landed(spark, *[[p for p, _ in batch] for batch in DISPOSITIONS]))
+    stored = spark.createDataFrame([("stored",)], "safety_report_id string")
+    found = load.audit_batches(load.classify_records(parsed, stored)).collect()
+    assert {tuple(r) for r in found} == {
+        (1, "batch1", 15, 2, 5, 8), (2, "batch2", 3, 2, 1, 0), (None, None, 18, 4, 6, 8)}
