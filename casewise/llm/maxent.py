@@ -1,14 +1,18 @@
 """Scoring texts with a maximum-entropy language model.
 
-The probability of a word has two factors, each a softmax: that of its class,
-given the words before it, and that of the word within its class. The most
-frequent words are classes of their own; other words share a class by their
-ending. The class softmax has features for the previous word, the previous two,
-and the second and third word back (skips), hashed to ``BUCKETS`` weight rows.
-It is trained by stochastic gradient descent: each task updates its own copy of
-the weights with its documents, the copies are averaged, and the next round goes
-on from there. The softmax within a class has a weight per word only, whose best
-value is known: the logarithm of the word's count plus a half.
+The probability of a word has three factors: that of its class, given the words
+before it, that of its part of the class, given the class and the words before it,
+and its share of all words in this part. The most frequent words are classes of
+their own; other words share a class by their ending, and each of these classes
+has ``PARTS`` parts by the words' hashes. The first two factors are softmaxes with
+features for the previous word, the previous two, and the second and third word
+back (skips). The features are hashed to weight rows, whose number grows with the
+cube root of the training tokens.
+
+The weights are trained by stochastic gradient descent: each task updates its own
+copy with its documents, the copies are averaged, and the next round goes on from
+there. A task takes more documents the more rows there are, so all copies together
+stay in proportion to the texts.
 
 Counts of all words are kept in a table. Those with at least the share
 ``FREQUENT`` of all tokens, which bounds their number, are known to every task;
@@ -18,7 +22,7 @@ the rest are joined to the documents that have them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +38,12 @@ FREQUENT = 1e-6
 OWN_CLASSES = 32
 ENDING_CLASSES = 32
 CLASSES = OWN_CLASSES + ENDING_CLASSES
-BUCKETS = 1 << 13
+#: Parts of each class of words with like endings; both softmaxes have as many outcomes.
+PARTS = CLASSES
+#: Weight rows for each unit of the training tokens' cube root.
+ROWS = 256
+#: Tokens that a task learns from, for each weight row.
+TOKENS_PER_ROW = 64
 ROUNDS = 2
 RATE = 1.0
 #: Tokens scored at once, and tokens between two updates of the weights.
@@ -44,6 +53,7 @@ UPDATED = 256
 #: The end of a text, as a word, and what stands before its first.
 END = np.uint64(1)
 _BEFORE = np.uint64(2)
+_PART_SHIFT = 20
 _SALTS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -71,7 +81,7 @@ class Tokens:
         return cls(hashes, endings, offsets)
 
     def features(self) -> np.ndarray:
-        """The weight row of each feature of each token."""
+        """A 64-bit hash for each feature of each token."""
         def back(n: int) -> np.ndarray:
             out = np.full(len(self.hashes), _BEFORE)
             out[n:] = self.hashes[:-n]
@@ -82,17 +92,26 @@ class Tokens:
 
         one, two, three = back(1), back(2), back(3)
         rows = [one, one * _SALTS[0] + two, two, three]
-        shift = np.uint64(64 - (BUCKETS.bit_length() - 1))
-        return np.stack([((x ^ s) * _SALTS[0] >> shift).astype(np.int32) for x, s in zip(rows, _SALTS, strict=True)])
+        return np.stack([x ^ s for x, s in zip(rows, _SALTS, strict=True)])
+
+
+@dataclass
+class Choices:
+    """Choices of one of ``CLASSES`` outcomes: the weight rows of each one's features,
+    the row of its bias, and the outcome taken."""
+
+    rows: np.ndarray
+    biases: np.ndarray
+    taken: np.ndarray
 
 
 @dataclass
 class ClassModel:
-    """Classes of words and the weights of the softmax over them."""
+    """Classes of words and the weights of the softmaxes over classes and their parts."""
 
     own: np.ndarray  # hashes of the words that are classes, by class
-    bias: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.zeros((BUCKETS, CLASSES), np.float32))
+    bias: np.ndarray  # of the classes, then of the parts of each ending's class
+    weights: np.ndarray
 
     def classes(self, tokens: Tokens) -> np.ndarray:
         index = W.HashIndex(self.own)
@@ -100,39 +119,67 @@ class ClassModel:
         at = index.find(tokens.hashes)
         return np.where(at >= 0, order[at], OWN_CLASSES + tokens.endings.astype(np.int64))
 
-    def odds(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For tokens with these feature rows, the odds of every class and their sum."""
-        x = self.weights.take(rows[0], axis=0)
-        for r in rows[1:]:
+    def choices(self, tokens: Tokens) -> tuple[Choices, Choices, np.ndarray]:
+        """The choice of each token's class, that of its part for those in classes with
+        parts, and where these tokens are."""
+        features, classes = tokens.features(), self.classes(tokens)
+        shared = np.flatnonzero(classes >= OWN_CLASSES)
+        endings = classes[shared] - OWN_CLASSES
+        within = features[:, shared] + (endings.astype(np.uint64) + np.uint64(1)) * _SALTS[1]
+        return (Choices(self._rows(features), np.zeros(len(classes), np.int64), classes),
+                Choices(self._rows(within), endings + 1, part_of(tokens.hashes[shared])), shared)
+
+    def _rows(self, features: np.ndarray) -> np.ndarray:
+        half = np.uint64(32)
+        return ((features * _SALTS[0] >> half) * np.uint64(len(self.weights)) >> half).astype(np.int64)
+
+    def odds(self, rows: np.ndarray, biases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For choices with these rows, the odds of every outcome and their sum."""
+        x = self.bias.take(biases, axis=0)
+        for r in rows:
             x += self.weights.take(r, axis=0)
-        x += self.bias
         np.minimum(x, 60, out=x)
         np.exp(x, out=x)
         return x, x @ np.ones(CLASSES, np.float32)
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
-        """Natural logarithm of the probability of each token's class."""
-        rows, classes = tokens.features(), self.classes(tokens)
-        out = np.empty(len(classes), np.float64)
-        for a in range(0, len(classes), SCORED):
-            odds, total = self.odds(rows[:, a : a + SCORED])
-            out[a : a + SCORED] = odds[np.arange(len(odds)), classes[a : a + SCORED]] / total
+        """Natural logarithm of the probability of each token's class and part."""
+        first, second, shared = self.choices(tokens)
+        out = self._log_taken(first)
+        out[shared] += self._log_taken(second)
+        return out
+
+    def _log_taken(self, choices: Choices) -> np.ndarray:
+        out = np.empty(len(choices.taken), np.float64)
+        for a in range(0, len(out), SCORED):
+            odds, total = self.odds(choices.rows[:, a : a + SCORED], choices.biases[a : a + SCORED])
+            out[a : a + SCORED] = odds[np.arange(len(odds)), choices.taken[a : a + SCORED]] / total
         return np.log(np.maximum(out, 1e-30))
 
     def update(self, tokens: Tokens, seen: np.ndarray) -> None:
-        """Gradient steps for ``tokens``. ``seen`` counts the steps of each weight
-        row, which shrink with their root. A row that several tokens of a batch
-        share takes the step of one of them."""
-        all_rows, classes = tokens.features(), self.classes(tokens)
-        for a in range(0, len(classes), UPDATED):
-            rows = all_rows[:, a : a + UPDATED]
-            gradient, total = self.odds(rows)
-            gradient /= total[:, None]
-            gradient[np.arange(len(gradient)), classes[a : a + UPDATED]] -= 1
-            for r in rows:
-                steps = seen[r] + 1
-                seen[r] = steps
-                self.weights[r] = self.weights.take(r, axis=0) - gradient * (RATE / np.sqrt(steps)).astype(np.float32)[:, None]
+        """Gradient steps for ``tokens``. ``seen`` counts the gradients that each weight
+        row has had; its steps shrink with their root. Gradients of a batch that meet in
+        a row are added up, over the root of their number."""
+        for choices in self.choices(tokens)[:2]:
+            for a in range(0, len(choices.taken), UPDATED):
+                rows, taken = choices.rows[:, a : a + UPDATED], choices.taken[a : a + UPDATED]
+                gradient, total = self.odds(rows, choices.biases[a : a + UPDATED])
+                gradient /= total[:, None]
+                gradient[np.arange(len(taken)), taken] -= 1
+                order = np.argsort(rows, axis=None, kind="stable")
+                by_row = rows.ravel()[order]
+                last = np.flatnonzero(np.append(by_row[1:] != by_row[:-1], True))
+                row, n = by_row[last], np.diff(last, prepend=-1)
+                sums = np.cumsum(gradient.take(order % len(taken), axis=0), axis=0).take(last, axis=0)
+                sums[1:] -= sums[:-1].copy()
+                seen[row] += n
+                sums *= (RATE / np.sqrt(n * seen[row])).astype(np.float32)[:, None]
+                self.weights[row] = self.weights.take(row, axis=0) - sums
+
+
+def part_of(hashes: np.ndarray) -> np.ndarray:
+    """The part of its class that each word belongs to."""
+    return (hashes >> np.uint64(_PART_SHIFT)).astype(np.int64) % PARTS
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -164,16 +211,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, model: ClassModel, rounds: int = ROUNDS) -> ClassModel:
-    """``model`` with weights learned from all texts of the column ``text``; each
-    round takes the rows with its number in the column ``round``."""
+def train(texts: DataFrame, model: ClassModel, tokens: int, rounds: int = ROUNDS) -> ClassModel:
+    """``model`` with weights learned from all texts of the column ``text``, which have
+    so many ``tokens``; each round takes the rows with its number in the column ``round``."""
     sc = texts.sparkSession.sparkContext
+    tasks = -(-tokens // (rounds * TOKENS_PER_ROW * len(model.weights))) or 1
     for n in range(rounds):
         start = sc.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own = ClassModel(start.value.own, start.value.bias, start.value.weights.copy())
-            seen = np.zeros(BUCKETS, np.int64)
+            seen = np.zeros(len(own.weights), np.int64)
             for part in W.slices(batches, "text"):
                 own.update(Tokens.of(part.column(0)), seen)
             used = np.flatnonzero(seen)
@@ -193,8 +241,8 @@ def train(texts: DataFrame, model: ClassModel, rounds: int = ROUNDS) -> ClassMod
                 {"bucket": list(sums), "weights": [(w / n).astype(np.float32).tobytes() for n, w in sums.values()]},
                 schema=pa.schema([("bucket", pa.int64()), ("weights", pa.binary())]))
 
-        rows = (texts.where(F.col("round") == n).select("text").mapInArrow(run, "bucket long, n long, weights binary")
-                .repartition("bucket").mapInArrow(average, "bucket long, weights binary").collect())  # the fixed-size model
+        rows = (texts.where(F.col("round") == n).select("text").coalesce(tasks).mapInArrow(run, "bucket long, n long, weights binary")
+                .repartition("bucket").mapInArrow(average, "bucket long, weights binary").collect())  # the model
         weights = model.weights.copy()
         for bucket, values in rows:
             weights[bucket] = np.frombuffer(values, np.float32)
@@ -223,21 +271,25 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str
     words, word_counts, endings = words[order], table["n"].to_numpy()[order], table["ending"].to_numpy()[order]
     top = [i for i in np.lexsort((words, -word_counts)) if words[i] != END][: OWN_CLASSES - 1]
     own = np.concatenate([np.array([END]), words[top]])
-    # sums of counts plus a half within each ending's class, one unseen word included
-    sums = np.full(ENDING_CLASSES, 0.5)
-    for ending, total in counts.groupBy("ending").agg(F.sum(F.col("n") + 0.5)).collect():
-        sums[ending] += total
+    # sums of counts plus a half within each part of the ending's classes, one unseen word included
+    sums = np.full((ENDING_CLASSES, PARTS), 0.5)
+    part = F.pmod(F.shiftright("word", _PART_SHIFT), F.lit(PARTS)).cast("int")
+    for ending, at, total in counts.groupBy("ending", part).agg(F.sum(F.col("n") + 0.5)).collect():
+        sums[ending, at] += total
     is_own = np.isin(words, own)
-    np.subtract.at(sums, endings[is_own], word_counts[is_own] + 0.5)
+    np.subtract.at(sums, (endings[is_own], part_of(words[is_own])), word_counts[is_own] + 0.5)
     sums = np.maximum(sums, 0.5)
     own_counts = dict(zip(words.tolist(), word_counts.tolist(), strict=True))
-    sizes = np.concatenate([[own_counts.get(int(w), 0) + 0.5 for w in own], np.full(OWN_CLASSES - len(own), 1e-9), sums])
+    sizes = np.concatenate([[own_counts.get(int(w), 0) + 0.5 for w in own], np.full(OWN_CLASSES - len(own), 1e-9), sums.sum(axis=1)])
     own = np.concatenate([own, np.arange(3, 3 + OWN_CLASSES - len(own), dtype=np.uint64)])  # classes without a word
-    model = train(texts, ClassModel(own, np.log(sizes / sizes.sum()).astype(np.float32)))
+    bias = np.log(np.vstack([sizes, sums]))
+    bias -= np.log(np.exp(bias).sum(axis=1, keepdims=True))
+    weights = np.zeros((int(ROWS * max(n, 1) ** (1 / 3)), CLASSES), np.float32)
+    model = train(texts, ClassModel(own, bias.astype(np.float32), weights), n)
     shared = spark.sparkContext.broadcast((model, words, np.log10(word_counts + 0.5), np.log10(sums)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words, logs, class_logs = shared.value
+        model, words, logs, part_logs = shared.value
         index = W.HashIndex(words)
         for part in W.slices(batches, "text"):
             tokens = Tokens.of(part.column(1))
@@ -246,7 +298,8 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str
             counted = np.zeros(len(at))
             counted[known] = logs[at[known]]
             classes = model.classes(tokens)
-            within = np.where(classes < OWN_CLASSES, 0.0, counted - class_logs[np.maximum(classes - OWN_CLASSES, 0)])
+            within = np.where(
+                classes < OWN_CLASSES, 0.0, counted - part_logs[np.maximum(classes - OWN_CLASSES, 0), part_of(tokens.hashes)])
             inside = within + model.log_probabilities(tokens) / np.log(10)
             first = tokens.offsets[:-1]
             rare_before = np.concatenate(([0], np.cumsum(~known)))[tokens.offsets]

@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +54,20 @@ def test_nothing_to_learn_from(spark):
     found = maxent.score_texts(docs, F.lit(False)).collect()
     assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in found) == [(1, 0, 0), (3, 0, 0), (3, 0, 0)]
     assert maxent.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_word_probabilities_against_plain_softmaxes():
+    rng = np.random.default_rng(4)
+    bias = rng.normal(size=(1 + maxent.ENDING_CLASSES, maxent.CLASSES)).astype(np.float32)
+    model = maxent.ClassModel(np.arange(1, maxent.OWN_CLASSES + 1, dtype=np.uint64), bias, rng.normal(size=(50, maxent.CLASSES)).astype(np.float32))
+    tokens = maxent.Tokens.of(pa.array(["one two three", None, "two"]))
+    first, second, shared = model.choices(tokens)
+    want = np.zeros(len(tokens.hashes))
+    for choices, at in ((first, range(len(want))), (second, shared)):
+        for i, rows, b, taken in zip(at, choices.rows.T, choices.biases, choices.taken, strict=True):
+            odds = np.exp(bias[b] + sum(model.weights[r] for r in rows))
+            want[i] += np.log(odds[taken] / odds.sum())
+    assert model.log_probabilities(tokens) == pytest.approx(want, rel=1e-4)
+    before = model.log_probabilities(tokens).sum()
+    model.update(tokens, np.zeros(50, np.int64))
+    assert model.log_probabilities(tokens).sum() > before, "a step must make what was seen likelier"
