@@ -38,7 +38,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of each document, learned from two thirds of them."""
     docs = read(spark, root, "documents")
     held_out = fold("doc_id", 3) == 1
-    model = language.fit(*language.training_sample(docs, ~held_out))
+    model = language.fit(language.training_sample(docs, ~held_out))
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 

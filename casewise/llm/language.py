@@ -74,18 +74,47 @@ class LanguageModel:
         return rows @ self.weights / _norms(rows)
 
 
-def fit(texts: list[str], labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+def _packed_presence(texts: pa.Array) -> np.ndarray:
+    """The presence rows of any number of texts, a bit for each n-gram."""
+    parts = [np.packbits(_presence(texts.slice(a, _BATCH)) > 0, axis=1) for a in range(0, len(texts), _BATCH)]
+    return np.concatenate([np.zeros((0, BUCKETS // 8), np.uint8), *parts])
+
+
+def fit_texts(texts: list[str], labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+    """The model of a few texts at hand."""
+    return _fit(_packed_presence(pa.array(texts, pa.large_string())), labels, landmarks, ridge)
+
+
+def fit(sample: DataFrame, landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+    """The model of the texts in :func:`training_sample`. Tasks find their n-grams, so
+    that 4 KB of each text reach the driver, however long it is."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in W.slices(batches, "text"):
+            bits = pa.array([r.tobytes() for r in _packed_presence(part.column(1))], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0), bits, part.column(2)], names=["order", "bits", "lang"])
+
+    rows = sample.select("order", "text", "lang").mapInArrow(run, "order struct<hash:long,id:string>, bits binary, lang string")
+    found = sorted(rows.collect(), key=lambda r: r.order)  # as many as the sample allows
+    bits = np.frombuffer(b"".join(r.bits for r in found), np.uint8).reshape(-1, BUCKETS // 8)
+    return _fit(bits, [r.lang for r in found], landmarks, ridge)
+
+
+def _fit(bits: np.ndarray, labels: list[str], landmarks: int, ridge: float) -> LanguageModel:
     """Kernel ridge regressions, one against the rest for each label."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
-    column = pa.array(texts, pa.large_string())
+
+    def presence(rows: np.ndarray) -> np.ndarray:
+        return np.unpackbits(rows, axis=1).astype(np.float32)
+
     # landmarks are spread over the texts as given, which are in random order
-    marks = _presence(column.take(pa.array(np.unique(np.linspace(0, len(texts) - 1, landmarks).astype(int)))))
+    marks = presence(bits[np.unique(np.linspace(0, len(bits) - 1, landmarks).astype(int))])
     marks /= _norms(marks)
     kernels = []
-    for first in range(0, len(texts), _BATCH):
-        rows = _presence(column.slice(first, _BATCH))
+    for first in range(0, len(bits), _BATCH):
+        rows = presence(bits[first : first + _BATCH])
         kernels.append(rows @ marks.T / _norms(rows))
     k = np.concatenate(kernels).astype(np.float64)
     among = (marks @ marks.T).astype(np.float64)
@@ -103,26 +132,28 @@ def has_letters(text: str = "text") -> Column:
 
 
 def training_sample(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                    per_language: int = ROWS_PER_LANGUAGE, rows: int = TRAINING_ROWS) -> tuple[list[str], list[str]]:
-    """Texts and labels to fit on: of the rows where ``train`` holds, the first
+                    per_language: int = ROWS_PER_LANGUAGE, rows: int = TRAINING_ROWS) -> DataFrame:
+    """(order, text, lang) to fit on: of the rows where ``train`` holds, the first
     ``per_language`` of each label by a hash of their id, ``rows`` in all. Of
-    rows that share an id one counts."""
+    rows that share an id one counts. With more than ``rows`` labels, the most
+    frequent ones are learned."""
     order = F.xxhash64(doc_id, F.lit("language sample"))
+    labelled = docs.where(train & F.col(lang).isNotNull() & F.col(doc_id).isNotNull())
+    ids = labelled.select(F.col(doc_id).alias("_id"), F.col(lang).alias("_lang"), order.alias("_order")).distinct()
+    sizes = ids.groupBy("_lang").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "_lang").limit(rows)
+    # hashes are spread evenly, so the first of a label lie below twice their share and
+    # some; a common label then brings no more rows to its ranking than a rare one
+    share = F.col("_order") / 2.0**64 + 0.5
     chosen = (
-        docs.where(train & F.col(lang).isNotNull() & F.col(doc_id).isNotNull())
-        .select(F.col(doc_id).alias("_id"), F.col(lang).alias("_lang"), order.alias("_order")).distinct()
+        ids.join(F.broadcast(sizes), "_lang").where(share * F.col("_n") <= 2 * per_language + 100)
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_lang").orderBy("_order", "_id")))
-        .where(F.col("_rank") <= per_language).orderBy("_rank", "_order").limit(rows))
-    ids = {r[0]: r[1] for r in chosen.collect()}  # bounded by `rows`
-    if not ids:
-        return [], []
+        .where(F.col("_rank") <= per_language).orderBy("_rank", "_order").limit(rows).select("_id").distinct())
     one = F.min(F.struct(F.xxhash64(text).alias("hash"), F.col(text).alias("text"), F.col(lang).alias("lang")))
-    got = (
-        docs.where(F.col(doc_id).isin(list(ids)) & train & F.col(lang).isNotNull() & has_letters(text))
-        .groupBy(F.col(doc_id).alias("_id"), order.alias("_order")).agg(one.alias("_one"))
-        .select("_order", "_id", "_one.text", "_one.lang").collect())
-    got.sort(key=lambda r: (r[0], r[1]))
-    return [r[2] for r in got], [r[3] for r in got]
+    return (
+        labelled.where(has_letters(text)).select(F.col(doc_id).alias("_id"), text, lang)
+        .join(F.broadcast(chosen), "_id").groupBy("_id").agg(one.alias("_one"))
+        .select(F.struct(F.xxhash64("_id", F.lit("language sample")).alias("hash"), F.col("_id").cast("string").alias("id")).alias("order"),
+                "_one.text", "_one.lang"))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

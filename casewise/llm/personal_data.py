@@ -37,7 +37,7 @@ SHARED_PATTERNS = 20_000
 
 _LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What may be an identifier: a run with a digit, free of space, quotes, brackets and key signs,
@@ -45,7 +45,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _GROUP = r"[0-9]+(?:[x./-]+[0-9]+)*"
 _IDENTIFIER = re.compile(
     r"(?<![^\s\"'=:<>\[\](){},;])"
-    r"(?:\+?\(\+?[0-9]+\)|[^\s\"'=:<>\[\](){},;0-9]{0,64}[0-9][^\s\"'=:<>\[\](){},;]{0,128})"
+    r"(?:\+?\(\+?[0-9]+\)|[^\s\"'=:<>\[\](){},;0-9]*+[0-9][^\s\"'=:<>\[\](){},;]*+)"
     rf"(?:(?<=[0-9)/-])(?:[ -]*\({_GROUP}\)|[ -]+{_GROUP}(?!\w))|(?<=\)){_GROUP}(?!\w))*")
 #: What may be an e-mail name, digits or not: words joined by a sign that such names use.
 _NAME_SIGN = re.compile(r"(?<=\w)[@.+%](?=\w)|(?<=[^\W_])_(?=[^\W_])")
@@ -79,7 +79,7 @@ def spans_by_form(text: str) -> list[Span]:
             done = m.end()
             out.append((start, 0, done))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split("."))):
             out.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12:
@@ -259,7 +259,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = ROUNDS
     exclusive) and ``by_form`` of each find, by start, then in the order of :data:`KINDS`.
 
     Finds by form of different kinds may overlap; finds by context overlap no
-    find by form. A missing text has none. A column of that name is replaced.
+    find by form. A missing text has none. Texts and identifiers may have any length;
+    time grows in proportion. Repeated rows each get their finds. A column of that name
+    is replaced.
     """
     kept = docs.drop("personal_data")
     kinds = F.array(*map(F.lit, KINDS))

@@ -20,7 +20,7 @@ OPERATORS = {
     "benchmark hits": lambda docs: decontamination.benchmark_hits(docs, docs.select(F.col("doc_id").alias("item_id"), "text", "n")),
     "personal data": personal_data.find_personal_data,
     "redaction": personal_data.redact,
-    "language": lambda docs: language.identify(docs, language.fit(*language.training_sample(docs, F.lit(True)))),
+    "language": lambda docs: language.identify(docs, language.fit(language.training_sample(docs, F.lit(True)))),
     "scores": lambda docs: maxent.score_texts(docs, F.lit(True)),
 }
 

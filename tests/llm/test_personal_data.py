@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -89,6 +90,21 @@ def test_a_sure_pattern_counts_in_a_corpus_of_any_size(spark, monkeypatch, share
     assert [r.text for r in redacted] == ["Just call me at [PHONE] now."] * 2
 
 
+#: A made-up number with many signs before its first digit and after it.
+LONG = "ext" * 50 + "-5512" + "/3456" * 50
+
+
+def test_long_runs_take_time_in_proportion():
+    # runs are made up for the test
+    runs = ["7" * 400_000, "7." * 200_000, "1x" * 200_000, "a" * 400_000, "7 " * 200_000 + "a", "0" * 400_000 + "1.2.3.4", "+1" + "(" * 400_000]
+    start = time.monotonic()
+    for text in runs:
+        known = personal_data.spans_by_form(text)
+        list(personal_data._other_identifiers(text, known))
+        assert known == [(0, 1, len(text))] or not text.endswith("1.2.3.4")
+    assert time.monotonic() - start < 20
+
+
 def test_context_finds_are_whole(spark):
     # people, addresses and numbers are made up for the test
     rows = [(i, f"Please call me at +49 30 55{i:05d} after five. Or write to joe{i}@example.org today.") for i in range(40)]
@@ -97,7 +113,7 @@ def test_context_finds_are_whole(spark):
         "call me at (030) 5512-3456, then 2 more": ["(030) 5512-3456"], "call me at 4111 1111 1111 1112": ["4111 1111 1111 1112"],
         "call me at 55123456 2nd floor": ["55123456"], "call me at 5512 3456 +49 30 1234567": ["5512 3456", "+49 30 1234567"],
         "write to joe.miller, please": ["joe.miller"], "write to joe@localhost.": ["joe@localhost"], "write to them": [],
-        "call me at joe.miller": [], "write to e.g. them": []}
+        f"call me at {LONG}.": [LONG], "call me at joe.miller": [], "write to e.g. them": []}
     docs = spark.createDataFrame(rows + [(100 + i, t) for i, t in enumerate(wanted)], "doc_id long, text string")
     found = personal_data.find_personal_data(docs).where("doc_id >= 100").collect()
     assert {r.text: [r.text[x.start : x.end] for x in r.personal_data] for r in found} == wanted
