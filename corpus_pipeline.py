@@ -15,15 +15,16 @@ from casewise.session import work_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go.
+    """Documents whose language can be told; those without any letter go. Those that
+    do not state their language get the one that the model tells.
 
     If no document states its language, there is nothing to tell languages by,
     and all documents with letters stay."""
-    model = language.fit(*language.training_sample(docs, F.lit(True)))
+    model = language.fit(language.training_sample(docs, F.lit(True)))
     if not model.languages:
         return docs.where(language.has_letters())
     known = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
-    return known.select(*docs.columns)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
