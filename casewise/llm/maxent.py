@@ -43,12 +43,12 @@ PARTS = CLASSES
 #: Weight rows for each unit of the training tokens' cube root.
 ROWS = 256
 #: Tokens that a task learns from, for each weight row.
-TOKENS_PER_ROW = 64
+TOKENS_PER_ROW = 32
 ROUNDS = 2
 RATE = 1.0
 #: Tokens scored at once, and tokens between two updates of the weights.
 SCORED = 2048
-UPDATED = 256
+UPDATED = 512
 
 #: The end of a text, as a word, and what stands before its first.
 END = np.uint64(1)
@@ -160,21 +160,23 @@ class ClassModel:
         """Gradient steps for ``tokens``. ``seen`` counts the gradients that each weight
         row has had; its steps shrink with their root. Gradients of a batch that meet in
         a row are added up, over the root of their number."""
+        flat, outcomes = self.weights.reshape(-1), np.arange(CLASSES)
         for choices in self.choices(tokens)[:2]:
             for a in range(0, len(choices.taken), UPDATED):
                 rows, taken = choices.rows[:, a : a + UPDATED], choices.taken[a : a + UPDATED]
                 gradient, total = self.odds(rows, choices.biases[a : a + UPDATED])
                 gradient /= total[:, None]
                 gradient[np.arange(len(taken)), taken] -= 1
-                order = np.argsort(rows, axis=None, kind="stable")
-                by_row = rows.ravel()[order]
-                last = np.flatnonzero(np.append(by_row[1:] != by_row[:-1], True))
-                row, n = by_row[last], np.diff(last, prepend=-1)
-                sums = np.cumsum(gradient.take(order % len(taken), axis=0), axis=0).take(last, axis=0)
-                sums[1:] -= sums[:-1].copy()
-                seen[row] += n
-                sums *= (RATE / np.sqrt(n * seen[row])).astype(np.float32)[:, None]
-                self.weights[row] = self.weights.take(row, axis=0) - sums
+                before = seen.take(rows)
+                np.add.at(seen, rows.ravel(), 1)
+                after = seen.take(rows)
+                rate = (RATE / np.sqrt((after - before) * after)).astype(np.float32)
+                for r, one, n in zip(rows, rate, after - before, strict=True):
+                    step = gradient * one[:, None]
+                    alone, met = np.flatnonzero(n == 1), np.flatnonzero(n > 1)
+                    row = r[alone]
+                    self.weights[row] = self.weights.take(row, axis=0) - step.take(alone, axis=0)
+                    np.subtract.at(flat, (r[met, None] * CLASSES + outcomes).ravel(), step.take(met, axis=0).ravel())
 
 
 def part_of(hashes: np.ndarray) -> np.ndarray:
