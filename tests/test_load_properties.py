@@ -72,6 +72,13 @@ def test_streams_go_on_in_their_folder(spark, tmp_path):
         assert 3 in tuple(resumed[0]), "three different reports"
 
 
+def test_filters_on_parsed_values_do_not_parse_again(spark):
+    records = L.with_variant(landed(spark, [report("a"), "bad"]))
+    named = records.where(F.expr("v is not null and try_variant_get(v, '$.safetyreportid', 'string') = 'a'"))
+    assert named.count() == 1
+    assert named._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_streamed_load_equals_batch_load(spark, small_dir):
     streamed = sorted(streams.stream_load_landed_records(spark, small_dir).collect())
     batch = sorted(loading.load_case_batches(spark, small_dir).drop("etl_run_id", "status").collect())
