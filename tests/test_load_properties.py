@@ -79,6 +79,14 @@ def test_filters_on_parsed_values_do_not_parse_again(spark):
     assert named._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
 
 
+def test_files_that_are_there_make_one_portion(spark, tmp_path):
+    folder = work_folder(spark, "prop-stream")
+    for name in ("a", "b"):
+        landed(spark, [report(name)]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landed_records.parquet")
+    streams.stream_landing_counts(spark, str(tmp_path), folder)
+    assert [r[0] for r in spark.read.parquet(f"{folder}/ids/sink").select("batch").distinct().collect()] == [0]
+
+
 def test_streamed_load_equals_batch_load(spark, small_dir):
     streamed = sorted(streams.stream_load_landed_records(spark, small_dir).collect())
     batch = sorted(loading.load_case_batches(spark, small_dir).drop("etl_run_id", "status").collect())
