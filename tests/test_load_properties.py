@@ -11,6 +11,7 @@ from casewise.session import work_folder
 from casewise.sources import archive
 from casewise.sources import landed as L
 from casewise.sources.store import CaseStore
+from casewise.streaming.landing import dated_reports
 
 LANDED = "batch_id long, batch_name string, search_term string, record_pos int, landed_at timestamp, payload string"
 
@@ -79,6 +80,12 @@ def test_filters_on_parsed_values_do_not_parse_again(spark):
     assert named._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
 
 
+def test_receipt_quarter_is_worked_out_once(spark):
+    dated = dated_reports(landed(spark, [report("a"), "bad", "{}"]))
+    assert [str(r.quarter) for r in dated.collect()] == ["2024-01-01"]
+    assert dated._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_files_that_are_there_make_one_portion(spark, tmp_path):
     folder = work_folder(spark, "prop-stream")
     for name in ("a", "b"):
