@@ -24,28 +24,39 @@ _BREAK = "\n\r\t\r\n"
 _MALFORMED = "\r\t\r"
 
 
+def array_elements(records: DataFrame) -> DataFrame:
+    """The JSON ``element`` of every distinct record, those of a batch name in one task and in order."""
+    listed = F.to_json(F.array("payload"))  # ["<escaped text>"]
+    element = F.when(F.col("v").isNotNull(), F.replace("payload", F.lit(_BREAK), F.lit("\n"))).otherwise(
+        F.concat(F.lit(_MALFORMED), F.substring(listed, F.lit(2), F.length(listed) - 2))
+    )
+    # the texts are shuffled and sorted once: copies are told in the very order in which records are written
+    copies = Window.partitionBy("batch_name", "batch_id", "record_pos").orderBy("record_pos")
+    return (
+        with_variant(records).select("batch_name", *RECORD_KEYS, element.alias("element"))
+        .repartition("batch_name")
+        .withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    )
+
+
 def archive_batches(landed: DataFrame, path: str) -> DataFrame:
     """Write every batch of ``landed`` as one JSON array file under
     ``path/batch_name=<name>/`` and return (batch_id, batch_name, records)."""
-    records = landed.select("batch_id", "batch_name", "record_pos", "payload").dropDuplicates(RECORD_KEYS)
-    bounds = records.groupBy("batch_id", "batch_name").agg(
+    records = landed.select("batch_id", "batch_name", "record_pos", "payload")
+    bounds = records.dropDuplicates(RECORD_KEYS).groupBy("batch_id", "batch_name").agg(
         F.min("record_pos").alias("_first"), F.max("record_pos").alias("_last"), F.count(F.lit(1)).alias("records")
     )
-    listed = F.to_json(F.array("payload"))  # ["<escaped text>"]
-    element = F.when(F.col("v").isNotNull(), F.replace("payload", F.lit(_BREAK), F.lit("\n"))).otherwise(
-        F.concat(F.lit(_MALFORMED), F.substring(listed, F.lit(2), F.length(listed) - 2))
-    )
-    lines = with_variant(records).join(bounds.select("batch_id", "_first", "_last"), "batch_id").select(
-        "batch_name", "record_pos",
+    # one row per batch
+    lines = array_elements(records).join(F.broadcast(bounds.select("batch_id", "_first", "_last")), "batch_id").select(
+        "batch_name", *RECORD_KEYS,
         F.concat(
             F.when(F.col("record_pos") == F.col("_first"), "[").otherwise(" "),
-            element,
+            "element",
             F.when(F.col("record_pos") == F.col("_last"), "]").otherwise(","),
         ).alias("value"),
     )
     (
-        lines.repartition("batch_name")
-        .sortWithinPartitions("batch_name", "record_pos")
+        lines.sortWithinPartitions("batch_name", *RECORD_KEYS)
         .select("value", "batch_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -100,6 +100,13 @@ def test_streamed_load_equals_batch_load(spark, small_dir):
     assert streamed == batch
 
 
+def test_archived_texts_are_shuffled_once(spark):
+    records = landed(spark, [report("a"), "cut {", report("b")], ["[]"])
+    elements = archive.array_elements(records.unionByName(records))
+    assert elements.count() == 4, "copies count once"
+    assert elements._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_archive_gives_back_every_payload(spark):
     """Line breaks, cut or trailing text, strings and quotes are made up to break an array."""
     batches = [
