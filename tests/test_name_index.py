@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from casewise.operators.landing_audits import search_reports
+from casewise.operators.landing_audits import reported_names, search_reports
 from casewise.plans import loading
 from casewise.sources import landed as L
 from casewise.sources.name_index import NameIndex
@@ -67,3 +67,8 @@ def test_index_finds_the_same_reports(spark, landed, terms, tmp_path):
 def test_index_over_all_landed_batches(spark, small_dir):
     found = loading.indexed_report_search(spark, small_dir).collect()
     assert found and sorted(found) == sorted(loading.search_reports_by_term(spark, small_dir).collect())
+
+
+def test_names_are_found_in_one_parse(landed):
+    names = reported_names(L.with_variant(landed), "batch_id")
+    assert names._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
