@@ -159,3 +159,12 @@ def test_counters_of_each_batch_and_in_total(spark):
     found = load.audit_batches(load.classify_records(parsed, stored)).collect()
     assert {tuple(r) for r in found} == {
         (1, "batch1", 15, 2, 5, 8), (2, "batch2", 3, 2, 1, 0), (None, None, 18, 4, 6, 8)}
+
+
+def test_single_values_are_read_by_code_that_the_jvm_compiles(spark):
+    records = L.with_variant(landed(spark, ['{"safetyreportid": "a", "receiptdate": "20200131", "serious": 1}']))
+    parsed = normalize.parse_records(records, text_col="payload").drop("drugs", "reactions", "shape_ok")
+    assert [(r.receipt_date, r.serious) for r in parsed.collect()] == [(datetime.date(2020, 1, 31), True)]
+    code = parsed._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())]
+    assert sizes and all(0 < size <= 8000 for size in sizes), "larger methods are interpreted"
