@@ -104,6 +104,10 @@ def _words(c):
     return F.concat(F.lit(" "), whole_words(c), F.lit(" "))
 
 
+# The names of a drug entry. Whatever has another shape is NULL.
+_NAMED = "struct<openfda:struct<brand_name:array<string>,generic_name:array<string>>>"
+
+
 def reported_names(landed_v: DataFrame, *keep: str) -> DataFrame:
     """(safety_report_id, kind, name) of each openfda.brand_name (kind ``brand``) and
     openfda.generic_name (``generic``) element of the object records with an id,
@@ -111,17 +115,15 @@ def reported_names(landed_v: DataFrame, *keep: str) -> DataFrame:
     v = F.col("v")
     records = landed_v.where(V.is_object(v)).select(
         *keep, F.when(V.is_object(v), V.id_text(V.field(v, "$.safetyreportid"))).alias("safety_report_id"),
-        V.as_list(V.field(v, "$.patient.drug")).alias("_drugs"),
+        # a single entry may stand in place of the list
+        F.coalesce(F.try_variant_get(v, "$.patient.drug", f"array<{_NAMED}>"),
+                   F.array(F.try_variant_get(v, "$.patient.drug", _NAMED))).alias("_drugs"),
     ).where(F.col("safety_report_id").isNotNull())
-    entries = records.select(*keep, "safety_report_id", F.explode("_drugs").alias("e"))
-
-    def listed(kind):
-        names = F.try_variant_get(F.col("e"), f"$.openfda.{kind}_name", "array<string>")
-        return F.transform(names, lambda name: F.struct(F.lit(kind).alias("kind"), name.alias("name")))
-
-    none = F.array().cast("array<struct<kind:string,name:string>>")
-    both = F.concat(F.coalesce(listed("brand"), none), F.coalesce(listed("generic"), none))
-    return entries.select(*keep, "safety_report_id", F.inline(both)).where(F.col("name").isNotNull())
+    entries = records.select(*keep, "safety_report_id", F.explode("_drugs.openfda").alias("names"))
+    lists = F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(f"names.{kind}_name").alias("list")) for kind in ("brand", "generic")])
+    return entries.select(*keep, "safety_report_id", F.inline(lists)).select(
+        *keep, "safety_report_id", "kind", F.explode("list").alias("name")).where(F.col("name").isNotNull())
 
 
 def smallest_ids(hits: DataFrame, cap: int) -> DataFrame:

@@ -72,3 +72,15 @@ def test_index_over_all_landed_batches(spark, small_dir):
 def test_names_are_found_in_one_parse(landed):
     names = reported_names(L.with_variant(landed), "batch_id")
     assert names._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_names_are_read_without_copying_drug_entries(spark):
+    payloads = [
+        '{"safetyreportid": "a", "patient": {"drug": {"openfda": {"brand_name": ["One", null, 2], "generic_name": "x"}}}}',
+        '{"safetyreportid": "b", "patient": {"drug": [1, null, {"openfda": []}, {"openfda": {"generic_name": ["Two", ["y"]]}}]}}',
+        '{"safetyreportid": "c", "patient": {"drug": "z"}}',
+    ]
+    names = reported_names(L.with_variant(spark.createDataFrame([(p,) for p in payloads], "payload string")))
+    assert sorted(names.collect()) == [
+        ("a", "brand", "2"), ("a", "brand", "One"), ("b", "generic", "Two"), ("b", "generic", '["y"]')]
+    assert "variant_get(e" not in names._jdf.queryExecution().optimizedPlan().toString()
