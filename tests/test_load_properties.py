@@ -11,7 +11,7 @@ from casewise.session import work_folder
 from casewise.sources import archive
 from casewise.sources import landed as L
 from casewise.sources.store import CaseStore
-from casewise.streaming.landing import dated_reports
+from casewise.streaming.landing import dated_reports, stage_landed
 
 LANDED = "batch_id long, batch_name string, search_term string, record_pos int, landed_at timestamp, payload string"
 
@@ -94,6 +94,17 @@ def test_files_that_are_there_make_one_portion(spark, tmp_path):
     assert [r[0] for r in spark.read.parquet(f"{folder}/ids/sink").select("batch").distinct().collect()] == [0]
 
 
+def test_landing_stream_keeps_no_state_and_copies_load_once(spark, tmp_path):
+    root, folder = str(tmp_path / "tables"), tmp_path / "stream"
+    for _ in range(2):
+        landed(spark, [report("a"), report("b")]).write.mode("append").parquet(f"{root}/landed_records.parquet")
+    staged = stage_landed(spark, root, str(folder))
+    assert staged.count() == 4
+    assert not (folder / "checkpoint" / "state").exists()
+    store = CaseStore(spark, work_folder(spark, "prop-store"))
+    assert [tuple(r)[3:7] for r in loading.load_landed(store, staged).collect()] == [(2, 2, 0, 0)]
+
+
 def test_streamed_load_equals_batch_load(spark, small_dir):
     streamed = sorted(streams.stream_load_landed_records(spark, small_dir).collect())
     batch = sorted(loading.load_case_batches(spark, small_dir).drop("etl_run_id", "status").collect())
