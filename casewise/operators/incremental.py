@@ -2,9 +2,10 @@
 
 One batch is one run. Runs are opened in the run log before any row is written
 and closed as ``complete`` last, which makes their rows visible. A load that
-stops leaves its runs open; the next load closes them as errors. The classified
-records are checkpointed once, because classification reads the very tables the
-load appends to and all table writes must see the same classification. Loading
+stops leaves its runs open; the next load closes them as errors. The parsed
+records are saved once by columns, and what classification finds is checkpointed by
+record key, because it reads the very tables the load appends to and all table
+writes must see the same classification. Loading
 the same batches again classifies their records as ``skipped_existing`` and adds
 no case rows.
 """
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from casewise import schemas as S
 from casewise.operators import load, normalize
-from casewise.session import reliable_checkpoint
+from casewise.session import reliable_checkpoint, saved_columns
 from casewise.sources.store import CaseStore
 
 COUNTERS = ["rows_extracted", "rows_loaded", "rows_skipped", "rows_errored"]
+#: What classification reads of a parsed record, besides its key.
+RULE_COLUMNS = ["kind", "safety_report_id", "no_id", "bad_id", "shape_ok", "overflow"]
 
 
 def load_batches(store: CaseStore, parsed: DataFrame, batches: DataFrame, batch: str = "batch_id",
@@ -33,13 +36,14 @@ def load_batches(store: CaseStore, parsed: DataFrame, batches: DataFrame, batch:
     Returns one row per batch with its ``etl_run_id`` and counters.
     """
     store.fail_open_runs()
-    parsed = reliable_checkpoint(parsed)
+    parsed = saved_columns(parsed, "parsed-records")
     runs = _open_runs(store, parsed, batches, batch, label)
     stored_ids = store.table("case_reports").select("safety_report_id")
     classified = reliable_checkpoint(
-        load.classify_records(parsed, stored_ids, batch, pos).join(runs.select(batch, "etl_run_id"), batch)
+        load.classify_records(parsed.select(batch, pos, *RULE_COLUMNS), stored_ids, batch, pos)
+        .join(runs.select(batch, "etl_run_id"), batch).select(batch, pos, "disposition", "etl_run_id")
     )
-    _write_rows(store, classified, batch, pos)
+    _write_rows(store, parsed, classified, batch, pos)
 
     counters = load.batch_counters(classified, [batch])
     zero = F.lit(0).cast("long")
@@ -81,9 +85,15 @@ def _log_rows(runs: DataFrame, batch: str, label: str, status: str, completed_at
     )
 
 
-def _write_rows(store: CaseStore, classified: DataFrame, batch: str, pos: str) -> None:
-    """Append the rows of loaded records to the case tables and set failed records aside."""
-    loaded = classified.where(F.col("disposition") == S.LOADED).withColumn("created_at", F.lit(_now()))
+def _write_rows(store: CaseStore, parsed: DataFrame, classified: DataFrame, batch: str, pos: str) -> None:
+    """Append the rows of loaded records to the case tables and set failed records aside.
+
+    Each table joins only the columns that it stores to the keys of its records.
+    """
+    def having(*dispositions: str) -> DataFrame:
+        return parsed.join(classified.where(F.col("disposition").isin(*dispositions)).dropDuplicates([batch, pos]), [batch, pos])
+
+    loaded = having(S.LOADED).withColumn("created_at", F.lit(_now()))
     keys = ["etl_run_id", "created_at"]
     store.append("case_reports", loaded.select(*normalize.HEADER_COLUMNS, *keys))
     store.append("case_patients", loaded.select(*normalize.PATIENT_COLUMNS, *keys))
@@ -100,7 +110,7 @@ def _write_rows(store: CaseStore, classified: DataFrame, batch: str, pos: str) -
             *keys,
         ),
     )
-    bad = classified.where(F.col("disposition").isin(*S.ERRORS))
+    bad = having(*S.ERRORS)
     store.append(
         "quarantine",
         bad.select(

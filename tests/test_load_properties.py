@@ -105,6 +105,19 @@ def test_landing_stream_keeps_no_state_and_copies_load_once(spark, tmp_path):
     assert [tuple(r)[3:7] for r in loading.load_landed(store, staged).collect()] == [(2, 2, 0, 0)]
 
 
+def test_each_table_reads_only_its_columns_of_the_parsed_records(spark):
+    plans = {}
+
+    class WatchedStore(CaseStore):
+        def append(self, name, df):
+            plans[name] = df._jdf.queryExecution().executedPlan().toString()
+            super().append(name, df)
+
+    loading.load_landed(WatchedStore(spark, work_folder(spark, "prop-store")), landed(spark, [report("a")]))
+    assert "drugs" in plans["case_drugs"]
+    assert not any("drugs" in plans[name] for name in ("case_reports", "case_patients", "case_reactions"))
+
+
 def test_streamed_load_equals_batch_load(spark, small_dir):
     streamed = sorted(streams.stream_load_landed_records(spark, small_dir).collect())
     batch = sorted(loading.load_case_batches(spark, small_dir).drop("etl_run_id", "status").collect())
