@@ -45,7 +45,7 @@ def refresh(tables: CaseTables, decided: DataFrame, created_at: Column) -> Refre
     """Replace every row of superseded reports and add the new reports.
 
     ``decided`` comes from :func:`decide` and is read once per table, so it should
-    be materialized. All four tables drop and gain rows for the same ids, so no
+    be saved. All four tables drop and gain rows for the same ids, so no
     report mixes two versions. New rows belong to no load run.
     """
     changed = decided.where(F.col("action") != KEPT)

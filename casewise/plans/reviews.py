@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.operators import case_review, case_versions, risk
-from casewise.session import reliable_checkpoint, work_folder
+from casewise.session import saved_columns, work_folder
 from casewise.sources import landed as L
 from casewise.sources.store import CaseTables, read_case_tables, table_path
 
@@ -43,8 +43,8 @@ def refresh_tables(tables: CaseTables, landed: DataFrame, folder: str) -> DataFr
     """Write ``tables`` as the landed follow-ups leave them to ``folder``, a new
     folder of tables, and return what was done with each landed report."""
     spark = landed.sparkSession
-    newest = case_versions.newest_versions(reliable_checkpoint(L.parse_landed(landed, keep_payload=False)))
-    decided = reliable_checkpoint(case_versions.decide(newest, tables.reports))
+    newest = case_versions.newest_versions(saved_columns(L.parse_landed(landed, keep_payload=False), "parsed-records"))
+    decided = saved_columns(case_versions.decide(newest, tables.reports), "newest-versions")
     now = F.lit(datetime.datetime.now(datetime.timezone.utc))
     done = case_versions.refresh(tables, decided, now)
     for name, table in done.tables.as_dict().items():

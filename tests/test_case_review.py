@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewise import schemas
-from casewise.operators import case_review, risk
+from casewise.operators import case_review, case_versions, risk
 from casewise.plans import reviews
 from casewise.sources.store import CaseTables, read_case_tables
 from made_up import table
@@ -123,6 +123,23 @@ def test_follow_ups_replace_whole_reports(spark, tmp_path):
     assert {r.action for r in again.collect()} == {"kept"}
 
 
+def test_refreshed_tables_read_only_their_columns_of_the_newest_versions(spark, tmp_path, monkeypatch):
+    plans = []
+    refresh = case_versions.refresh
+
+    def watched(tables, decided, created_at):
+        done = refresh(tables, decided, created_at)
+        plans.extend(t._jdf.queryExecution().executedPlan().toString() for t in (done.tables.patients, done.tables.drugs))
+        return done
+
+    monkeypatch.setattr(case_versions, "refresh", watched)
+    stored = CaseTables(*[table(spark, f"case_{name}", []) for name in ("reports", "patients", "drugs", "reactions")])
+    landed = spark.createDataFrame(
+        [(1, "batch", "term", 0, None, '{"safetyreportid": "a"}')], schemas.LANDED_RECORDS.simpleString()[7:-1])
+    assert [r.action for r in reviews.refresh_tables(stored, landed, str(tmp_path / "new")).collect()] == ["inserted"]
+    assert ["drugs" in plan for plan in plans] == [False, True]
+
+
 def test_misspelled_terms_join_the_right_one(spark):
     # made-up counts: frequent terms, slips in them, and rare or short terms that only look alike
     counts = {"Headache": 60, "Haedache": 2, "Headach": 1, "Hedache": 3, "Headacke": 4, "Dysphagia": 30, "Dysphasia": 20,
