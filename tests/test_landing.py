@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from casewise.operators import load, normalize
+from casewise.operators import load, normalize, plain_reports
 from casewise.sources import landed as L
 
 LANDED = "batch_id long, batch_name string, search_term string, record_pos int, landed_at timestamp, payload string"
@@ -168,3 +168,33 @@ def test_single_values_are_read_by_code_that_the_jvm_compiles(spark):
     code = parsed._jdf.queryExecution().debug().codegenToSeq()
     sizes = [code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())]
     assert sizes and all(0 < size <= 8000 for size in sizes), "larger methods are interpreted"
+
+
+#: Made-up payloads and whether the values that a load needs are strings where they belong.
+PLAIN = {
+    REPORT: False,
+    REPORT.replace('{"reactionmeddrapt": "Headache", "reactionoutcome": "1"}', "[]"): True,
+    '{"safetyreportid": "a", "serious": null, "other": [1, null], "patient": {"drug": [{"openfda": {}}]}}': True,
+    '{"safetyreportid": "a", "safetyreportid": "b", "receiptdate": ""}': True,
+    '{"safetyreportid": "a", "patient": {"drug": [{}, null]}}': False,
+    '{"safetyreportid": "a", "patient": {"drug": [{"drugcharacterization": null}]}}': False,
+    '{"safetyreportid": "a", "patient": {"drug": [{"openfda": {"generic_name": []}}]}}': False,
+    '{"safetyreportid": "a", "patient": null}': False,
+    '{"safetyreportid": "a", "serious": {"x": "1"}}': False,
+    '{"safetyreportid" : 5}': False,
+    r'{"safety\u0072eportid": 5}': False,
+    "{\"safetyreportid\": 'a'}": False,
+    '{"safetyreportid": "a", "sender": NaN}': False,
+    '{"safetyreportid": "a"}}': False,
+    '{"safetyreportid": "a"} more': False,
+    "null": False,
+}
+
+
+def test_plain_reports_give_the_rows_of_the_general_way(spark):
+    records = landed(spark, list(PLAIN))
+    read = records.select("payload", plain_reports.is_plain(plain_reports.read_plain(records.payload)))
+    assert {r[0]: r[1] for r in read.collect()} == PLAIN
+    general = normalize.parse_records(L.with_variant(records), keep=L.BATCH_COLUMNS, text_col="payload")
+    found = L.parse_landed(records).select(*general.columns)
+    assert sorted(found.collect(), key=lambda r: r.record_pos) == sorted(general.collect(), key=lambda r: r.record_pos)
