@@ -198,3 +198,8 @@ def test_plain_reports_give_the_rows_of_the_general_way(spark):
     general = normalize.parse_records(L.with_variant(records), keep=L.BATCH_COLUMNS, text_col="payload")
     found = L.parse_landed(records).select(*general.columns)
     assert sorted(found.collect(), key=lambda r: r.record_pos) == sorted(general.collect(), key=lambda r: r.record_pos)
+
+
+def test_records_are_spread_evenly_for_parsing(spark):
+    parts = L.spread(landed(spark, [REPORT])).rdd.getNumPartitions()
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
